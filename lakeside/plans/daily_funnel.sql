@@ -1,5 +1,5 @@
 -- Per UTC day: users who viewed, then added to cart, then purchased that day.
-WITH first_copy AS (SELECT * FROM app_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1),
+WITH first_copy AS (SELECT * FROM app_events WHERE user_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1),
 e AS (
   SELECT event_id, user_id, ts, lower(trim(event_type)) AS t, CAST(ts AS DATE) AS d
   FROM first_copy WHERE user_id IS NOT NULL),

@@ -1,7 +1,9 @@
 """Jobs over the app event feed.
 
 The feed is large and skewed (one user may hold a large share of the rows) and
-holds redelivered copies.  Counting jobs reduce each event to the few columns
+holds redelivered copies.  Row filters a job states (such as ignoring rows
+without a user) apply to the stored rows; the remaining copies of an event
+then collapse to the first-arriving one.  Counting jobs reduce each event to the few columns
 they need before the shuffle that removes copies; per-user results come from
 aggregations, which combine map-side, rather than from windows over a user's
 whole history.
@@ -76,11 +78,10 @@ def daily_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     per (user, day) to the next step's events; adaptive execution splits a
     skewed (user, day) partition of the larger side.
     """
-    ev = distinct_events(_events(spark, base_dir).select(
+    ev = distinct_events(_events(spark, base_dir).filter(F.col("user_id").isNotNull()).select(
         "event_id", "received_at", "user_id", "ts", clean_label("event_type").alias("event_type")),
         ["event_id", "user_id", "ts", "event_type"])
-    ev = (ev.filter(F.col("user_id").isNotNull()
-                    & F.col("event_type").isin("view", "add_to_cart", "purchase"))
+    ev = (ev.filter(F.col("event_type").isin("view", "add_to_cart", "purchase"))
           .withColumn("event_day", utc_date("ts")))
     key = ["user_id", "event_day"]
     views = ev.filter(F.col("event_type") == "view").groupBy(*key).agg(F.min("ts").alias("first_view"))
@@ -99,9 +100,9 @@ def daily_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_event_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per user with a distinct-event count for each event type."""
-    ev = distinct_events(_events(spark, base_dir).select(
+    ev = distinct_events(_events(spark, base_dir).filter(F.col("user_id").isNotNull()).select(
         "event_id", "received_at", "user_id", clean_label("event_type").alias("event_type")),
-        ["event_id", "user_id", "event_type"]).filter(F.col("user_id").isNotNull())
+        ["event_id", "user_id", "event_type"])
     counts = [F.count_if(F.col("event_type") == t).alias(t) for t in EVENT_TYPES]
     return ev.groupBy("user_id").agg(*counts, F.count(F.lit(1)).alias("total_events"))
 
@@ -155,8 +156,8 @@ def hourly_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_users_by_events(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k users with the most distinct events."""
-    ev = distinct_events(_events(spark, base_dir), ["event_id", "user_id"]).filter(
-        F.col("user_id").isNotNull())
+    ev = distinct_events(_events(spark, base_dir).filter(F.col("user_id").isNotNull()),
+                         ["event_id", "user_id"])
     counts = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count"))
     ranked = top_k(counts, [F.desc("event_count"), F.asc("user_id")], k)
     return ranked.select(F.col("rank").cast("int"), "user_id", "event_count")
@@ -198,7 +199,7 @@ def latest_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     ordered (ts, event_id) combines map-side, so a hot user is reduced in
     every task before the shuffle by user.
     """
-    ev = distinct_events(_events(spark, base_dir)).filter(F.col("user_id").isNotNull())
+    ev = distinct_events(_events(spark, base_dir).filter(F.col("user_id").isNotNull()))
     best = ev.groupBy("user_id").agg(F.max(_latest(ev)).alias("__b"))
     return best.select("user_id", *[F.col(f"__b.{c}").alias(c) for c in EVENT_COLUMNS])
 
@@ -213,7 +214,7 @@ def snapshot_diff(spark: SparkSession, base_dir: str, first: datetime = SNAPSHOT
 
     Both snapshots come from one aggregation with conditional maxima.
     """
-    ev = distinct_events(_events(spark, base_dir)).filter(F.col("user_id").isNotNull())
+    ev = distinct_events(_events(spark, base_dir).filter(F.col("user_id").isNotNull()))
     t1 = F.lit(int(first.timestamp()) * MICROS_PER_SECOND)
     t2 = F.lit(int(second.timestamp()) * MICROS_PER_SECOND)
     arrived = F.unix_micros("received_at")
@@ -239,8 +240,8 @@ def smoothed_values(spark: SparkSession, base_dir: str, alpha: float = 0.5) -> D
     Uses the range-partitioned scan, so a user with a large share of the
     events is spread over many tasks.
     """
-    ev = distinct_events(_events(spark, base_dir), ["user_id", "event_id", "ts", "value"]).filter(
-        F.col("user_id").isNotNull() & F.col("value").isNotNull())
+    rows = _events(spark, base_dir).filter(F.col("user_id").isNotNull() & F.col("value").isNotNull())
+    ev = distinct_events(rows, ["user_id", "event_id", "ts", "value"])
     return exponential_moving_average(ev, "user_id", ["ts", "event_id"], "value", alpha, "smoothed") \
         .select("user_id", "event_id", "ts", "value", "smoothed")
 
