@@ -18,10 +18,11 @@ def _col(c) -> Column:
 def parse_object(c) -> Column:
     """The text parsed as a VARIANT when it is one JSON object, else null."""
     text = _col(c)
-    parsed = F.try_parse_json(text)
-    is_object = (F.schema_of_variant(parsed).startswith("OBJECT")
-                 & F.rtrim(text).endswith("}"))
-    return F.when(is_object, parsed)
+    # Valid JSON that begins with "{" is an object; the end check refuses text
+    # trailing after the object, which the parser would ignore.
+    trimmed = F.trim(text)
+    is_object = trimmed.startswith("{") & trimmed.endswith("}")
+    return F.when(is_object, F.try_parse_json(text))
 
 
 def is_json_object(c) -> Column:

@@ -279,3 +279,20 @@ def daily_events_partitioned_write(spark: SparkSession, base_dir: str,
      .partitionBy("event_day").parquet(out))
     written = spark.read.parquet(out)
     return written.groupBy("event_day").agg(F.count(F.lit(1)).alias("event_count"))
+
+
+def refunds_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases, refunds (negative values) and refunded amount per app source.
+
+    Each purchase event counts once (its first-arriving copy); the source is
+    the ``src`` string in props, null when absent or unreadable.
+    """
+    ev = distinct_events(_events(spark, base_dir).select(
+        "event_id", "received_at", "value", clean_label("event_type").alias("event_type"),
+        string_field(parse_object("props"), "src").alias("src")), ["event_id", "value", "event_type", "src"])
+    buys = ev.filter((F.col("event_type") == "purchase") & F.col("value").isNotNull())
+    return (buys.groupBy("src")
+            .agg(F.count(F.lit(1)).alias("purchases"),
+                 F.count_if(F.col("value") < 0).alias("refunds"),
+                 F.coalesce(-F.sum(F.when(F.col("value") < 0, F.col("value"))), F.lit(0.0)).alias("refunded_value"))
+            .withColumn("refund_rate", F.col("refunds") / F.col("purchases")))

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, RegexTokenizer,
+from pyspark.ml.feature import (HashingTF, IDF, IndexToString, RegexTokenizer,
                                 StandardScaler, StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,16 +34,11 @@ def _held_out(id_col: str = "review_id") -> F.Column:
     return F.pmod(F.col(id_col), F.lit(5)) == 0
 
 
-def _text_features(num_features: int = 1 << 18, char_ngrams: bool = False) -> list:
+def _text_features(num_features: int = 1 << 18) -> list:
+    """Lower-cased words hashed into a sparse count vector."""
     tokens = RegexTokenizer(inputCol="body", outputCol="tokens", pattern=NON_WORD, gaps=True,
                             toLowercase=True)
-    stages = [tokens]
-    if char_ngrams:
-        stages.append(NGram(n=2, inputCol="tokens", outputCol="bigrams"))
-        stages.append(HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features))
-    else:
-        stages.append(HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features))
-    return stages
+    return [tokens, HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)]
 
 
 def review_language_detect(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,26 +56,33 @@ def review_language_detect(spark: SparkSession, base_dir: str) -> DataFrame:
                              NaiveBayes(smoothing=0.5, modelType="multinomial")]).fit(train)
     labels = model.stages[0].labels
     back = IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=labels)
-    scored = back.transform(model.transform(score.withColumn("known_lang", F.col("known_lang"))))
+    scored = back.transform(model.transform(score))
     return scored.select("review_id", "known_lang", "predicted_lang")
 
 
-def review_rating_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+def review_rating_classifier(spark: SparkSession, base_dir: str, seed: int = 7) -> DataFrame:
     """Predict whether a review is positive (rating 4 or 5) from its words.
 
     Logistic regression on tf-idf weighted hashed words, trained on all rated
-    reviews outside the held-out fifth; scores the held-out reviews.
+    reviews outside the held-out fifth (every review whose id is a multiple of
+    five); scores the held-out reviews.
     """
     r = (ShopTables(spark, base_dir).review_texts
          .filter(F.col("rating").isNotNull() & F.col("body").isNotNull())
          .select("review_id", "body", (F.col("rating") >= 4).alias("label_bool")))
     r = r.withColumn("label", F.col("label_bool").cast("double"))
     train, test = r.filter(~_held_out()), r.filter(_held_out())
-    stages = [*_text_features(), ]
+    stages = _text_features()
     stages[-1].setOutputCol("tf")
-    model = Pipeline(stages=[*stages, IDF(inputCol="tf", outputCol="features", minDocFreq=1),
-                             LogisticRegression(maxIter=100, regParam=0.02, elasticNetParam=0.0)]).fit(train)
-    scored = model.transform(test)
+    lr = LogisticRegression(maxIter=100, elasticNetParam=0.0)
+    pipeline = Pipeline(stages=[*stages, IDF(inputCol="tf", outputCol="features", minDocFreq=2), lr])
+    # The strength of regularization is chosen on a validation split of the
+    # training rows: when words carry little signal a strong penalty wins and
+    # the model falls back to the label prior instead of fitting noise.
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0, 10.0]).build()
+    search = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.75, seed=seed,
+                                  evaluator=MulticlassClassificationEvaluator(metricName="accuracy"))
+    scored = search.fit(train).transform(test)
     return scored.select("review_id", F.col("label_bool").alias("label"),
                          (F.col("prediction") > 0.5).alias("predicted"),
                          vector_to_array("probability")[1].alias("score"))

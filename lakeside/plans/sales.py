@@ -253,14 +253,15 @@ def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmatched_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders that have no order lines at all."""
     t = ShopTables(spark, base_dir)
-    return t.shop_orders.join(t.order_lines.select("order_id"), "order_id", "left_anti")
+    # Distinct ids first: the anti join then shuffles one row per order, not per line.
+    return t.shop_orders.join(t.order_lines.select("order_id").distinct(), "order_id", "left_anti")
 
 
 def customers_without_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer ids that placed orders but never wrote a review."""
     t = ShopTables(spark, base_dir)
     buyers = t.shop_orders.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-    reviewers = t.review_texts.select("customer_id").filter(F.col("customer_id").isNotNull())
+    reviewers = t.review_texts.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     return buyers.join(reviewers, "customer_id", "left_anti")
 
 
@@ -268,9 +269,11 @@ def customers_active_everywhere(spark: SparkSession, base_dir: str) -> DataFrame
     """Known customers present in orders, app events and reviews alike."""
     t = ShopTables(spark, base_dir)
     buyers = t.shop_orders.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+    # Each side is reduced to distinct ids (combined map-side) before the semi
+    # joins, so a user holding a large share of the events is one row.
     users = t.app_events.select(F.col("user_id").alias("customer_id")).filter(
-        F.col("customer_id").isNotNull())
-    reviewers = t.review_texts.select("customer_id").filter(F.col("customer_id").isNotNull())
+        F.col("customer_id").isNotNull()).distinct()
+    reviewers = t.review_texts.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     known = t.shop_customers.select("customer_id")
     return (buyers.join(users, "customer_id", "left_semi")
             .join(reviewers, "customer_id", "left_semi")
@@ -320,3 +323,24 @@ def verified_buyer_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count("verified").alias("verified"))
             .withColumn("share", F.col("verified") / F.col("reviews")))
+
+
+def category_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line count and net line revenue per cleaned product category and UTC order month.
+
+    A line counts when its order and its product both exist.  Lines are summed
+    per (order, product) first, then per (product, month), so each join works
+    on partial sums rather than on lines.
+    """
+    t = ShopTables(spark, base_dir)
+    per_order_product = (t.order_lines.filter(F.col("product_id").isNotNull())
+                         .groupBy("order_id", "product_id")
+                         .agg(F.count(F.lit(1)).alias("line_count"), exact_sum(line_revenue()).alias("revenue")))
+    orders = t.shop_orders.select("order_id", utc_month_start("order_ts").alias("month"))
+    per_product_month = (per_order_product.join(orders, "order_id")
+                         .groupBy("product_id", "month")
+                         .agg(F.sum("line_count").alias("line_count"), exact_sum("revenue").alias("revenue")))
+    products = t.catalog_products.select("product_id", clean_category("category").alias("category"))
+    return (per_product_month.join(products, "product_id")
+            .groupBy("category", "month")
+            .agg(F.sum("line_count").cast("bigint").alias("line_count"), exact_sum("revenue").alias("revenue")))

@@ -13,6 +13,7 @@ EVENT_JOBS = [
     "clean_events", "daily_active_users", "daily_funnel", "user_event_type_counts",
     "late_arrival_report", "events_by_source", "hourly_error_rate", "top_users_by_events",
     "latest_per_key", "snapshot_diff", "props_key_inventory", "daily_events_partitioned_write",
+    "refunds_by_source",
 ]
 
 
