@@ -20,5 +20,6 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
 
 def test_words_split_on_punctuation_and_fold_case(spark):
     from lakeside.functions.text import words
+    # Made-up text for the test.
     df = spark.createDataFrame([("Größe, GRÖSSE!\tÉté-été 42x\n",)], "t string")
     assert df.select(words("t")).first()[0] == ["größe", "grösse", "été", "été", "42x"]
