@@ -60,6 +60,7 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "props_key_inventory": events.props_key_inventory,
     "daily_events_partitioned_write": events.daily_events_partitioned_write,
     "refunds_by_source": events.refunds_by_source,
+    "session_summary": events.session_summary,
     # reviews
     "clean_reviews": reviews.clean_reviews,
     "word_counts": reviews.word_counts,

@@ -94,3 +94,113 @@ def exponential_moving_average(df: DataFrame, key: str, order: Sequence[str], va
     fixed = tagged.join(F.broadcast(corrections), [key, "__chunk"], "left")
     smoothed = F.col("__e") + F.pow(F.lit(1 - alpha), F.col("__j")) * F.coalesce("__delta", F.lit(0.0))
     return fixed.withColumn(out_col, smoothed).drop("__chunk", "__j", "__e", "__delta")
+
+
+def _local_sessions(key: str, gap: int):
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = {k: [] for k in (key, "__chunk", "__idx", "__start", "__last", "__n", "__first", "__final")}
+        open_s = None  # [key, chunk, start, last, n, first_in_segment]
+        idx = 0
+
+        def close(s, final):
+            nonlocal idx
+            for name, v in zip((key, "__chunk", "__idx", "__start", "__last", "__n", "__first", "__final"),
+                               (s[0], s[1], idx, s[2], s[3], s[4], s[5], final)):
+                rows[name].append(v)
+            idx += 1
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[key].to_numpy()
+            t = pdf["__t"].to_numpy(dtype="int64")
+            chunk = int(pdf["__chunk"].iloc[0])
+            n = len(pdf)
+            new_key = np.ones(n, dtype=bool)
+            new_key[1:] = keys[1:] != keys[:-1]
+            gap_break = np.zeros(n, dtype=bool)
+            gap_break[1:] = (t[1:] - t[:-1]) >= gap
+            if open_s is not None:
+                new_key[0] = keys[0] != open_s[0]
+                gap_break[0] = (not new_key[0]) and (t[0] - open_s[3]) >= gap
+            starts = new_key | gap_break
+            if open_s is None:
+                starts[0] = True
+            sid = np.cumsum(starts)
+            bounds = np.flatnonzero(np.r_[True, sid[1:] != sid[:-1]])
+            ends = np.r_[bounds[1:], n]
+            for b, e in zip(bounds, ends):
+                if b == 0 and not starts[0]:
+                    open_s[3] = int(t[e - 1])
+                    open_s[4] += int(e - b)
+                    continue
+                if open_s is not None:
+                    close(open_s, bool(new_key[b]))
+                open_s = [keys[b], chunk, int(t[b]), int(t[e - 1]), int(e - b), bool(new_key[b])]
+        if open_s is not None:
+            close(open_s, True)
+        if rows[key]:
+            yield pd.DataFrame(rows)
+    return scan
+
+
+def _stitch_sessions(key: str, gap: int):
+    def stitch(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["__chunk", "__idx"])
+        reps_chunk, reps_idx = [], []
+        prev = None
+        cols = [pdf[c].to_numpy() for c in ("__chunk", "__idx", "__start", "__last", "__first", "__final")]
+        for chunk, idx, start, last, first, final in zip(*cols):
+            rep = (int(chunk), int(idx))
+            if (prev is not None and first and prev["final"] and prev["chunk"] != chunk
+                    and start - prev["last"] < gap):
+                rep = prev["rep"]
+            reps_chunk.append(rep[0])
+            reps_idx.append(rep[1])
+            prev = {"final": final, "chunk": chunk, "last": last, "rep": rep}
+        return pd.DataFrame({key: pdf[key].to_numpy(), "__chunk": pdf["__chunk"].to_numpy(),
+                             "__idx": pdf["__idx"].to_numpy(), "__rep_chunk": reps_chunk, "__rep_idx": reps_idx})
+    return stitch
+
+
+def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int,
+               partitions: int | None = None) -> DataFrame:
+    """Sessions per ``key``: a new session starts at a key's first row and
+    wherever the time since its previous row is ``gap_seconds`` or more.
+
+    Returns (key, session_start, last_ts, event_count), one row per session.
+    Rows are range-partitioned on (key, ts), so one key's rows may span many
+    tasks; each task builds its sessions with numpy, and the sessions that
+    touch a partition boundary (at most two per partition) are stitched by a
+    scan per key over that small set.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    gap = gap_seconds * 1_000_000
+    key_type = df.schema[key].dataType
+    ranged = (df.select(F.col(key), F.unix_micros(ts).alias("__t"))
+              .repartitionByRange(parts, key, "__t").sortWithinPartitions(key, "__t")
+              .withColumn("__chunk", F.spark_partition_id()))
+    local_schema = T.StructType([
+        T.StructField(key, key_type), T.StructField("__chunk", T.IntegerType()),
+        T.StructField("__idx", T.LongType()), T.StructField("__start", T.LongType()),
+        T.StructField("__last", T.LongType()), T.StructField("__n", T.LongType()),
+        T.StructField("__first", T.BooleanType()), T.StructField("__final", T.BooleanType())])
+    local = ranged.mapInPandas(_local_sessions(key, gap), local_schema).checkpoint(eager=True)
+
+    crossing = (local.groupBy(key).agg(F.count_distinct("__chunk").alias("__c"))
+                .filter(F.col("__c") > 1).select(key))
+    boundary = (local.join(crossing, key, "left_semi")
+                .filter(F.col("__first") | F.col("__final")))
+    map_schema = T.StructType([
+        T.StructField(key, key_type), T.StructField("__chunk", T.IntegerType()),
+        T.StructField("__idx", T.LongType()), T.StructField("__rep_chunk", T.IntegerType()),
+        T.StructField("__rep_idx", T.LongType())])
+    # Two boundary sessions per partition at most: safe to broadcast.
+    reps = boundary.groupBy(key).applyInPandas(_stitch_sessions(key, gap), map_schema)
+    joined = local.join(F.broadcast(reps), [key, "__chunk", "__idx"], "left")
+    grouped = joined.groupBy(key, F.coalesce("__rep_chunk", "__chunk").alias("__gc"),
+                             F.coalesce("__rep_idx", "__idx").alias("__gi"))
+    return grouped.agg(F.timestamp_micros(F.min("__start")).alias("session_start"),
+                       F.timestamp_micros(F.max("__last")).alias("last_ts"),
+                       F.sum("__n").cast("bigint").alias("event_count")).drop("__gc", "__gi")

@@ -296,3 +296,21 @@ def refunds_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_if(F.col("value") < 0).alias("refunds"),
                  F.coalesce(-F.sum(F.when(F.col("value") < 0, F.col("value"))), F.lit(0.0)).alias("refunded_value"))
             .withColumn("refund_rate", F.col("refunds") / F.col("purchases")))
+
+
+def session_summary(spark: SparkSession, base_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """User sessions over the whole event table, closed by a 30-minute gap.
+
+    The batch counterpart of the streaming sessions, for backfills and checks:
+    rows without a user or ts are ignored, copies collapse to the first
+    arrival, and session_end is the last event plus the gap.  A user holding a
+    large share of the events is spread over many tasks.
+    """
+    from lakeside.operators.sequential import sessionize
+
+    rows = _events(spark, base_dir).filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    ev = distinct_events(rows, ["event_id", "user_id", "ts"])
+    s = sessionize(ev, "user_id", "ts", gap_seconds)
+    return s.select("user_id", "session_start",
+                    F.timestamp_micros(F.unix_micros("last_ts") + gap_seconds * MICROS_PER_SECOND)
+                    .alias("session_end"), "event_count")

@@ -117,3 +117,37 @@ def test_stratified_sample_rates(spark, sf001):
         k = drawn.get(t, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
     assert sample.select("event_id").distinct().count() == sample.count()
+
+
+@pytest.mark.parametrize("base", ["sf001", "odd"])
+def test_session_summary_matches_reference_sql(spark, request, base):
+    folder = request.getfixturevalue(base)
+    assert_same_rows(events.session_summary(spark, folder), reference_sql("session_summary"), folder)
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 13])
+def test_sessions_of_a_hot_key_split_across_partitions(spark, partitions):
+    from datetime import datetime, timedelta
+
+    from lakeside.operators.sequential import sessionize
+
+    base = datetime(2024, 1, 1)
+    gaps = [0, 10, 29, 30, 45, 1, 29, 31, 0, 5] * 40
+    minutes, rows = 0, []
+    for i, g in enumerate(gaps):
+        minutes += g
+        rows.append((7, base + timedelta(minutes=minutes)))
+    rows += [(8, base), (9, base + timedelta(minutes=3))]
+    df = spark.createDataFrame(rows, "u long, ts timestamp")
+    got = sorted((r.u, r.session_start, r.event_count) for r in sessionize(df, "u", "ts", 1800, partitions).collect())
+    want, last, start, n = [], None, None, 0
+    for u, ts in rows[:-2]:
+        if last is not None and (ts - last) >= timedelta(minutes=30):
+            want.append((7, start, n))
+            start, n = ts, 0
+        start = start or ts
+        n += 1
+        last = ts
+    want.append((7, start, n))
+    want += [(8, base, 1), (9, base + timedelta(minutes=3), 1)]
+    assert got == sorted(want)
