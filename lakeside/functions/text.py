@@ -13,14 +13,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def clean_label(c) -> Column:
-    """Trim leading and trailing white space and lower-case; null stays null."""
-    return F.lower(F.trim(_col(c)))
+# Characters removed from both ends by ``trim_ws``: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\x0b"
 
 
 def trim_ws(c) -> Column:
-    """Strip all leading and trailing white space, not only spaces."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Strip leading and trailing white space, not only spaces."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
+
+
+def clean_label(c) -> Column:
+    """Trim leading and trailing white space and lower-case; null stays null."""
+    return F.lower(trim_ws(c))
 
 
 def clean_category(c) -> Column:

@@ -43,7 +43,11 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]
 
 
 class KeyedTable:
-    """A Parquet table holding one current row per key."""
+    """A Parquet table holding one current row per key.
+
+    Choose ``buckets`` so that one bucket holds about a gigabyte: a merge
+    rewrites every bucket its keys touch.
+    """
 
     BUCKET = "key_bucket"
 
@@ -86,7 +90,11 @@ class KeyedTable:
             merged = merged.checkpoint(eager=True)
         else:
             merged = fresh
-        (merged.repartition(self.BUCKET).write.mode("overwrite")
+        # Range partitioning on (bucket, key) gives each task a contiguous
+        # slice, so a task writes few bucket folders and a large bucket is
+        # spread over several tasks and files.
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        (merged.repartitionByRange(parts, self.BUCKET, *self.keys).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.BUCKET).parquet(self.path))
         return self.read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeside.functions.json import is_json_object
-from lakeside.functions.text import clean_category, clean_label
+from lakeside.functions.text import clean_category, clean_label, trim_ws
 from lakeside.operators import profile
 from lakeside.operators.tables import KeyedTable, write_and_read
 from lakeside.session import new_work_dir
@@ -176,7 +176,7 @@ def referential_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame
 
 def conform_products_frame(t: ShopTables) -> DataFrame:
     return t.catalog_products.select(
-        "product_id", "product_name", F.trim("brand").alias("brand"),
+        "product_id", "product_name", trim_ws("brand").alias("brand"),
         clean_category("category").alias("category"), "list_price",
         F.col("list_price").isNotNull().alias("has_price"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeside.functions.money import REVENUE_TYPE, exact_sum, line_revenue
-from lakeside.functions.text import clean_category, clean_label
+from lakeside.functions.text import clean_category, clean_label, trim_ws
 from lakeside.functions.time import utc_date, utc_month_start, utc_year
 from lakeside.operators.ranking import global_position, quintile_score, top_k, top_k_per_group
 from lakeside.sources.tables import ShopTables
@@ -180,7 +180,7 @@ def brand_revenue_by_year(spark: SparkSession, base_dir: str,
     orders = t.shop_orders.select("order_id", utc_year("order_ts").alias("year"))
     per_product_year = (per_order_product.join(orders, "order_id")
                         .groupBy("product_id", "year").agg(exact_sum("revenue").alias("revenue")))
-    products = t.catalog_products.select("product_id", F.trim("brand").alias("brand"))
+    products = t.catalog_products.select("product_id", trim_ws("brand").alias("brand"))
     joined = per_product_year.join(products, "product_id")
     cols = [F.coalesce(exact_sum(F.when(F.col("year") == y, F.col("revenue"))),
                        F.lit(0).cast(REVENUE_TYPE)).alias(f"revenue_{y}") for y in years]
@@ -211,7 +211,7 @@ def orders_by_status_month(spark: SparkSession, base_dir: str) -> DataFrame:
 def currency_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order count and amount per currency code, case variants merged."""
     t = ShopTables(spark, base_dir)
-    return (t.shop_orders.groupBy(F.upper(F.trim("currency")).alias("currency"))
+    return (t.shop_orders.groupBy(F.upper(trim_ws("currency")).alias("currency"))
             .agg(F.count(F.lit(1)).alias("order_count"),
                  F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(22,2)").alias("amount_sum"),
                  F.count_if(F.col("total_amount").isNull()).alias("null_amounts")))

@@ -1,8 +1,8 @@
 """Exchange formats that give back exactly what was written.
 
 CSV and JSON carry no types, so every reader here takes a declared schema.
-The CSV options keep null apart from the empty string (every value is
-quoted, a null is written as nothing), keep quotes, commas, line breaks and
+The CSV options keep null apart from the empty string (an empty string is
+written as "" and a null as nothing), keep quotes, commas, line breaks and
 edge white space inside values, and write timestamps with microseconds and
 their UTC offset.
 """
@@ -10,6 +10,7 @@ their UTC offset.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -18,7 +19,6 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
@@ -28,13 +28,17 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# The reader turns a quoted empty field into this marker, which cannot be
+# confused with the null marker, and ``read_csv`` turns it back into "".
+EMPTY_MARK = "\u0000"
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -50,7 +54,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    raw = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    cols = [F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    return raw.select(*cols)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

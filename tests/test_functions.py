@@ -68,3 +68,10 @@ def test_line_revenue_is_exact(spark):
                                "quantity int, unit_price decimal(12,2), discount decimal(4,2)")
     vals = [r[0] for r in df.select(line_revenue().alias("r")).collect()]
     assert vals == [Decimal("50.9745"), Decimal("-10.0000"), Decimal("0.0000")]
+
+
+def test_labels_lose_edge_white_space_of_any_kind(spark):
+    from lakeside.functions.text import clean_label
+
+    df = spark.createDataFrame([("\tVIEW \n",), ("  Add_To_Cart  ",), (None,), ("a b",)], "t string")
+    assert [r[0] for r in df.select(clean_label("t")).collect()] == ["view", "add_to_cart", None, "a b"]
