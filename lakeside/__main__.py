@@ -2,6 +2,7 @@
 
     python -m lakeside list
     python -m lakeside run revenue_by_region_year --tables /data/shop --out /data/reports/revenue
+    python -m lakeside stream ingest --source /data/landing --out /data/events --checkpoint /shared/ck/ingest
 
 The session comes from ``spark-submit`` (or a local one with --master); jobs
 that write intermediate tables need ``spark.checkpoint.dir``.
@@ -13,6 +14,30 @@ import argparse
 
 from lakeside.jobs import BATCH_JOBS
 from lakeside.session import build_session
+from lakeside.streaming import counts, ingest, purchases, sessions
+
+
+def _enriched(spark, args):
+    from lakeside.plans.quality import customer_dimension_frame
+    from lakeside.sources.tables import ShopTables
+
+    dim = customer_dimension_frame(ShopTables(spark, args.tables))
+    return purchases.start_enriched_purchases(spark, args.source, dim, args.out, args.checkpoint,
+                                              available_now=args.once)
+
+
+STREAM_JOBS = {
+    "ingest": lambda spark, a: ingest.start_event_ingest(spark, a.source, a.out, a.checkpoint, available_now=a.once),
+    "hourly_counts": lambda spark, a: counts.start_hourly_counts(spark, a.source, a.out, a.checkpoint,
+                                                                 available_now=a.once),
+    "watermarked_hourly_counts": lambda spark, a: counts.start_watermarked_hourly_counts(
+        spark, a.source, a.out, a.checkpoint, available_now=a.once),
+    "sessions": lambda spark, a: sessions.start_sessions(spark, a.source, a.out, a.checkpoint,
+                                                         available_now=a.once),
+    "user_purchase_totals": lambda spark, a: purchases.start_user_purchase_totals(
+        spark, a.source, a.out, a.checkpoint, available_now=a.once),
+    "enriched_purchases": _enriched,
+}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -25,7 +50,21 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--master", default=None, help="for local runs, e.g. local[8]")
+    stream = sub.add_parser("stream", help="run a streaming job")
+    stream.add_argument("job", choices=sorted(STREAM_JOBS))
+    stream.add_argument("--source", required=True,
+                        help="landing folder of raw event files, or the event table for purchase jobs")
+    stream.add_argument("--out", required=True, help="output table folder")
+    stream.add_argument("--checkpoint", required=True, help="checkpoint folder shared by all executors")
+    stream.add_argument("--tables", help="folder of shop tables, for enriched_purchases")
+    stream.add_argument("--once", action="store_true", help="consume what is there, then stop")
+    stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.command == "stream":
+        spark = build_session(app_name=f"lakeside-{args.job}", master=args.master)
+        query = STREAM_JOBS[args.job](spark, args)
+        query.awaitTermination()
+        return
     if args.command == "list":
         for name in sorted(BATCH_JOBS):
             doc = (BATCH_JOBS[name].__doc__ or "").strip().splitlines()
