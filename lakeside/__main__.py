@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if args.command == "stream":
-        spark = build_session(app_name=f"lakeside-{args.job}", master=args.master)
+        spark = build_session(app_name=f"lakeside-{args.job}", master=args.master, cluster=args.master is None)
         query = STREAM_JOBS[args.job](spark, args)
         query.awaitTermination()
         return
@@ -70,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
             doc = (BATCH_JOBS[name].__doc__ or "").strip().splitlines()
             print(f"{name}: {doc[0] if doc else ''}")
         return
-    spark = build_session(app_name=f"lakeside-{args.job}", master=args.master)
+    spark = build_session(app_name=f"lakeside-{args.job}", master=args.master, cluster=args.master is None)
     result = BATCH_JOBS[args.job](spark, args.tables)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":

@@ -242,12 +242,13 @@ def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     with_cohort = active.withColumn("cohort_month", F.min("month").over(w))
     with_cohort = with_cohort.withColumn(
         "months_since", F.months_between("month", "cohort_month").cast("int"))
-    sizes = (with_cohort.filter(F.col("months_since") == 0)
-             .groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size")))
     counts = (with_cohort.groupBy("cohort_month", "months_since")
               .agg(F.count(F.lit(1)).alias("active_customers")))
-    return counts.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since", "cohort_size", "active_customers")
+    # Every member is active in its first month, so the month-0 count is the
+    # cohort size; reading it from the small count table saves two shuffles.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_since", size.alias("cohort_size"), "active_customers")
 
 
 def unmatched_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,14 +18,37 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster reading on the order of 100 TB: scans
+# split into 256 MB pieces; many shuffle partitions that adaptive execution
+# coalesces toward 256 MB each; a join partition counts as skewed at five
+# times the median and over 512 MB and is then split; broadcasts only below
+# 64 MB of estimated (or, at runtime, measured) size.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(app_name: str = "lakeside", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+                  extra_conf: dict[str, str] | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with the recommended settings.
+
+    ``cluster=True`` adds ``CLUSTER_CONF``; ``shuffle_partitions`` and
+    ``extra_conf`` override either set.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
