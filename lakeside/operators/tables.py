@@ -24,13 +24,30 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path`` (none if it is missing)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath, False).close()
+
+
 def one_row_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) -> DataFrame:
     """Keep one whole row per key: the one with the greatest ``prefer`` tuple.
 
@@ -50,6 +67,9 @@ class KeyedTable:
     """
 
     BUCKET = "key_bucket"
+    # Present in every folder this class created; merges replace bucket
+    # folders only where it is found.
+    MARKER = "_keyed_table"
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  keys: Sequence[str], buckets: int = 64):
@@ -80,6 +100,9 @@ class KeyedTable:
         cols = [f.name for f in self.schema.fields]
         fresh = one_row_per_key(incoming.select(*cols), self.keys, prefer).select(*cols)
         fresh = fresh.withColumn(self.BUCKET, self._bucket())
+        marker = f"{self.path}/{self.MARKER}"
+        if self.exists() and not path_exists(self.spark, marker):
+            raise ValueError(f"{self.path} exists but was not created as a keyed table")
         if self.exists():
             touched = fresh.select(self.BUCKET).distinct()
             current = self.read().withColumn(self.BUCKET, self._bucket())
@@ -97,4 +120,6 @@ class KeyedTable:
         (merged.repartitionByRange(parts, self.BUCKET, *self.keys).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.BUCKET).parquet(self.path))
+        if not path_exists(self.spark, marker):
+            write_marker(self.spark, marker)
         return self.read()

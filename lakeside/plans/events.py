@@ -24,7 +24,6 @@ from lakeside.operators.events import distinct_events
 from lakeside.operators.ranking import top_k
 from lakeside.operators.sequential import exponential_moving_average
 from lakeside.operators.sketches import hash_fraction, heavy_hitters
-from lakeside.operators.tables import write_and_read
 from lakeside.session import new_work_dir
 from lakeside.sources.tables import ShopTables
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeside.functions.money import REVENUE_TYPE, exact_sum, line_revenue
 from lakeside.functions.text import clean_category, clean_label, trim_ws
-from lakeside.functions.time import utc_date, utc_month_start, utc_year
+from lakeside.functions.time import utc_month_start, utc_year
 from lakeside.operators.ranking import global_position, quintile_score, top_k, top_k_per_group
 from lakeside.sources.tables import ShopTables
 

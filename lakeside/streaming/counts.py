@@ -2,8 +2,9 @@
 
 ``start_hourly_counts`` keeps one counter per (hour, event type) in the
 state store with no watermark, so rows of any lateness are counted; the state
-grows with the calendar, not with the data.  Each trigger replaces the small
-output table with the complete counts.
+grows with the calendar, not with the data.  Each trigger writes the complete
+counts (a small table) to a new folder named after the trigger, and
+``read_hourly_counts`` reads the newest finished one; nothing is deleted.
 
 ``start_watermarked_hourly_counts`` is the bounded-state variant: a one-hour
 event-time watermark closes windows, each closed window is appended once, and
@@ -12,11 +13,14 @@ rows later than the watermark are dropped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeside.functions.text import clean_label
+from lakeside.operators.tables import list_folders, path_exists
 from lakeside.streaming.ingest import raw_events
 
 HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, event_type string, event_count bigint"
@@ -39,10 +43,11 @@ def start_hourly_counts(spark: SparkSession, landing_dir: str, out_dir: str, che
     events = raw_events(spark, landing_dir).filter(F.col("ts").isNotNull() & F.col("event_type").isNotNull())
     counts = _hourly(events)
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        _flatten(batch).filter(F.col("event_count") > 0).write.mode("overwrite").parquet(out_dir)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{out_dir}/trigger={batch_id:012d}-{uuid.uuid4().hex}"
+        _flatten(batch).filter(F.col("event_count") > 0).write.mode("errorifexists").parquet(folder)
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(replace)
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -60,4 +65,9 @@ def start_watermarked_hourly_counts(spark: SparkSession, landing_dir: str, out_d
 
 
 def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(HOURLY_SCHEMA).parquet(out_dir)
+    """The counts: for the complete-mode job its newest finished trigger
+    folder, for the watermarked job the appended windows."""
+    finished = [name for name in list_folders(spark, out_dir)
+                if name.startswith("trigger=") and path_exists(spark, f"{out_dir}/{name}/_SUCCESS")]
+    path = f"{out_dir}/{max(finished)}" if finished else out_dir
+    return spark.read.schema(HOURLY_SCHEMA).parquet(path)

@@ -45,3 +45,12 @@ def test_upsert_replaces_only_given_keys(spark, scratch):
                       [F.col("quantity")])
     got = {(r.order_id, r.line_no): r.quantity for r in out.collect()}
     assert got == {(1, 1): 1, (1, 2): 9, (2, 1): 5, (3, 1): 1}
+
+
+def test_keyed_table_refuses_a_folder_it_did_not_create(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/other")
+    schema = spark.createDataFrame([], "order_id long, line_no int, quantity int").schema
+    table = KeyedTable(spark, f"{scratch}/other", schema, ["order_id", "line_no"], buckets=2)
+    with pytest.raises(ValueError):
+        table.merge(spark.createDataFrame([(1, 1, 1)], schema), [F.col("quantity")])
+    assert spark.read.parquet(f"{scratch}/other").count() == 3
