@@ -116,8 +116,7 @@ class KeyedTable:
         # Range partitioning on (bucket, key) gives each task a contiguous
         # slice, so a task writes few bucket folders and a large bucket is
         # spread over several tasks and files.
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (merged.repartitionByRange(parts, self.BUCKET, *self.keys).write.mode("overwrite")
+        (merged.repartitionByRange(self.BUCKET, *self.keys).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.BUCKET).parquet(self.path))
         if not path_exists(self.spark, marker):

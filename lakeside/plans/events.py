@@ -271,9 +271,8 @@ def daily_events_partitioned_write(spark: SparkSession, base_dir: str,
     days and a large day is split over several tasks and files.
     """
     out = out_dir or new_work_dir(spark, "daily_events")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     deduped = distinct_events(_events(spark, base_dir)).withColumn("event_day", utc_date("ts"))
-    (deduped.repartitionByRange(parts, "event_day", "event_id")
+    (deduped.repartitionByRange("event_day", "event_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_day").parquet(out))
     written = spark.read.parquet(out)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeside.functions.text import clean_label
 from lakeside.operators.tables import list_folders, path_exists
-from lakeside.streaming.ingest import raw_events
+from lakeside.streaming.ingest import raw_events, start_with_partitions
 
 HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, event_type string, event_count bigint"
 
@@ -38,7 +38,8 @@ def _flatten(df: DataFrame) -> DataFrame:
 
 
 def start_hourly_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Count every stored row per (UTC hour of ts, cleaned type), late rows included."""
     events = raw_events(spark, landing_dir).filter(F.col("ts").isNotNull() & F.col("event_type").isNotNull())
     counts = _hourly(events)
@@ -50,18 +51,19 @@ def start_hourly_counts(spark: SparkSession, landing_dir: str, out_dir: str, che
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def start_watermarked_hourly_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                                    delay: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+                                    delay: str = "1 hour", available_now: bool = True,
+                                    state_partitions: int | None = None) -> StreamingQuery:
     """Append each hourly count once its window closes under the watermark."""
     events = raw_events(spark, landing_dir).withWatermark("ts", delay)
     counts = _flatten(_hourly(events)).filter(F.col("event_count") > 0)
     writer = (counts.writeStream.outputMode("append").format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -26,6 +26,22 @@ EVENT_TABLE = T.StructType(APP_EVENTS.fields + [T.StructField("event_day", T.Dat
 EVENT_COLUMNS = [f.name for f in APP_EVENTS.fields]
 
 
+def start_with_partitions(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer`` with ``state_partitions`` shuffle (and state store)
+    partitions.  A stateful query keeps the count it first started with for
+    the life of its checkpoint, so size it for the state, not for one batch.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, old)
+
+
 def raw_events(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw feed as a stream: every file landing below ``landing_dir``."""
     reader = spark.readStream.schema(APP_EVENTS)

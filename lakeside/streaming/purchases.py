@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeside.functions.text import clean_label
 from lakeside.operators.tables import KeyedTable
-from lakeside.streaming.ingest import event_table_stream
+from lakeside.streaming.ingest import event_table_stream, start_with_partitions
 
 TOTALS_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
                               T.StructField("purchase_count", T.LongType()),
@@ -29,7 +29,8 @@ def _purchases(events: DataFrame) -> DataFrame:
 
 
 def start_user_purchase_totals(spark: SparkSession, table_dir: str, out_dir: str, checkpoint_dir: str,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True,
+                               state_partitions: int | None = None) -> StreamingQuery:
     """Running purchase count and value per user from the event table."""
     buys = _purchases(event_table_stream(spark, table_dir)).filter(
         F.col("user_id").isNotNull() & F.col("value").isNotNull())
@@ -43,7 +44,7 @@ def start_user_purchase_totals(spark: SparkSession, table_dir: str, out_dir: str
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def read_user_purchase_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def read_user_purchase_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_enriched_purchases(spark: SparkSession, table_dir: str, customers: DataFrame, out_dir: str,
-                             checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                             checkpoint_dir: str, available_now: bool = True,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Append each purchase with its customer's segment and region.
 
     ``customers`` is a static (customer_id, segment, region_name) table;
@@ -64,7 +66,7 @@ def start_enriched_purchases(spark: SparkSession, table_dir: str, customers: Dat
     writer = (enriched.writeStream.outputMode("append").format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def read_enriched_purchases(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeside.streaming.ingest import raw_events
+from lakeside.streaming.ingest import raw_events, start_with_partitions
 
 SESSION_SCHEMA = "user_id bigint, session_start timestamp, session_end timestamp, event_count bigint"
 
 
 def start_sessions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                    gap_seconds: int = 1800, allowed_lateness: str = "4 days",
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Append each user's closed sessions to ``out_dir``."""
     events = (raw_events(spark, landing_dir)
               .filter(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
@@ -41,7 +42,7 @@ def start_sessions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoi
     writer = (closed.writeStream.outputMode("append").format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
