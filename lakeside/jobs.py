@@ -71,6 +71,7 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     # graph and models
     "copurchase_pairs": graph.copurchase_pairs,
     "copurchase_product_rank": graph.copurchase_product_rank,
+    "copurchase_lift": graph.copurchase_lift,
     "product_components": graph.product_components,
     "review_language_detect": models.review_language_detect,
     "review_rating_classifier": models.review_rating_classifier,

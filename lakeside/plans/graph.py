@@ -16,12 +16,17 @@ def order_products(lines: DataFrame) -> DataFrame:
 
 
 def frequent_pairs(lines: DataFrame, min_orders: int = 5) -> DataFrame:
-    """Unordered product pairs contained together in at least ``min_orders`` orders.
+    """Unordered product pairs contained together in at least ``min_orders`` orders."""
+    return basket_pairs(order_products(lines), min_orders)
 
-    A product in fewer than ``min_orders`` orders can be in no such pair, so
-    those are dropped before the per-order self-join (the Apriori rule).
+
+def basket_pairs(op: DataFrame, min_orders: int) -> DataFrame:
+    """Pairs of products sharing at least ``min_orders`` baskets.
+
+    ``op`` holds distinct (order_id, product_id).  A product in fewer than
+    ``min_orders`` baskets can be in no such pair, so those are dropped before
+    the per-order self-join (the Apriori rule).
     """
-    op = order_products(lines)
     frequent = (op.groupBy("product_id").agg(F.count(F.lit(1)).alias("__n"))
                 .filter(F.col("__n") >= min_orders).select("product_id"))
     op = op.join(frequent, "product_id", "left_semi")
@@ -59,3 +64,26 @@ def product_components(spark: SparkSession, base_dir: str) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("product_id"),
                                               F.col("label").alias("component_id"), "component_size")
+
+
+def copurchase_lift(spark: SparkSession, base_dir: str, min_orders: int = 5) -> DataFrame:
+    """Market-basket measures for the frequent co-purchase pairs.
+
+    For each pair bought together in at least ``min_orders`` orders:
+    support = share of baskets (orders with a positive-quantity product line)
+    holding both, confidence of a -> b and b -> a, and lift = observed
+    together / expected if independent.
+    """
+    op = order_products(ShopTables(spark, base_dir).order_lines).checkpoint(eager=True)
+    baskets = op.select("order_id").distinct().count()
+    per_product = op.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = basket_pairs(op, min_orders)
+    a = per_product.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
+    b = per_product.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
+    j = pairs.join(a, "product_a").join(b, "product_b")
+    return j.select(
+        "product_a", "product_b", "order_count",
+        (F.col("order_count") / F.lit(baskets)).alias("support"),
+        (F.col("order_count") / F.col("orders_a")).alias("confidence_a_to_b"),
+        (F.col("order_count") / F.col("orders_b")).alias("confidence_b_to_a"),
+        (F.col("order_count") * F.lit(baskets) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))

@@ -9,12 +9,12 @@ from lakeside.plans import graph, models, reference_sql, reviews
 from .compare import assert_same_rows, duckdb_rows
 
 
-@pytest.mark.parametrize("name", ["copurchase_pairs", "product_components"])
+@pytest.mark.parametrize("name", ["copurchase_pairs", "product_components", "copurchase_lift"])
 def test_graph_jobs_match_reference_sql(spark, sf001, name):
     assert_same_rows(getattr(graph, name)(spark, sf001), reference_sql(name), sf001)
 
 
-@pytest.mark.parametrize("name", ["copurchase_pairs", "product_components"])
+@pytest.mark.parametrize("name", ["copurchase_pairs", "product_components", "copurchase_lift"])
 def test_graph_jobs_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(graph, name)(spark, odd), reference_sql(name), odd)
 
