@@ -111,3 +111,44 @@ def test_recommendations_top_five_per_buyer(spark, sf001):
     for v in per_customer.values():
         scores = [x.score for x in sorted(v, key=lambda x: x.rank)]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_kmeans_segments_are_tighter_than_random_groups(spark, sf001):
+    import math
+    import random
+
+    rows = models.customer_kmeans_segments(spark, sf001, k=5).collect()
+    cols = list(models.FEATURE_COLUMNS)
+    pts = [[math.copysign(math.log1p(abs(getattr(r, c))), getattr(r, c)) for c in cols] for r in rows]
+    means = [sum(p[i] for p in pts) / len(pts) for i in range(len(cols))]
+    sds = [max(1e-12, math.sqrt(sum((p[i] - means[i]) ** 2 for p in pts) / len(pts))) for i in range(len(cols))]
+    z = [[(p[i] - means[i]) / sds[i] for i in range(len(cols))] for p in pts]
+
+    def spread(labels):
+        total = 0.0
+        for lab in set(labels):
+            members = [v for v, g in zip(z, labels) if g == lab]
+            centre = [sum(m[i] for m in members) / len(members) for i in range(len(cols))]
+            total += sum(sum((m[i] - centre[i]) ** 2 for i in range(len(cols))) for m in members)
+        return total
+
+    random.seed(3)
+    shuffled = [r.segment for r in rows]
+    random.shuffle(shuffled)
+    assert spread([r.segment for r in rows]) < 0.6 * spread(shuffled)
+
+
+def test_recommendations_hit_purchases_more_than_chance(spark, sf001):
+    recs = models.product_recommendations(spark, sf001).collect()
+    _, bought = duckdb_rows(
+        "SELECT DISTINCT o.customer_id, l.product_id FROM order_lines l JOIN shop_orders o "
+        "ON l.order_id = o.order_id WHERE l.quantity > 0 AND l.product_id IS NOT NULL "
+        "AND o.customer_id IS NOT NULL", sf001)
+    owned = {}
+    for c, p in bought:
+        owned.setdefault(c, set()).add(p)
+    products = {p for _, p in bought}
+    hits = sum(r.product_id in owned.get(r.customer_id, ()) for r in recs) / len(recs)
+    chance = sum(len(v) for v in owned.values()) / (len(owned) * len(products))
+    assert set(owned) == {r.customer_id for r in recs}
+    assert hits > 2 * chance
