@@ -97,19 +97,21 @@ def exponential_moving_average(df: DataFrame, key: str, order: Sequence[str], va
 
 
 def _local_sessions(key: str, gap: int):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = {k: [] for k in (key, "__chunk", "__idx", "__start", "__last", "__n", "__first", "__final")}
-        open_s = None  # [key, chunk, start, last, n, first_in_segment]
-        idx = 0
+    names = (key, "__chunk", "__idx", "__start", "__last", "__n", "__first", "__final")
 
-        def close(s, final):
-            nonlocal idx
-            for name, v in zip((key, "__chunk", "__idx", "__start", "__last", "__n", "__first", "__final"),
-                               (s[0], s[1], idx, s[2], s[3], s[4], s[5], final)):
-                rows[name].append(v)
-            idx += 1
+    def emit(parts: list[dict], chunk: int, first_idx: int) -> pd.DataFrame:
+        out = {k: np.concatenate([p[k] for p in parts])
+               for k in (key, "__start", "__last", "__n", "__first", "__final")}
+        total = len(out[key])
+        out["__chunk"] = np.full(total, chunk, dtype="int32")
+        out["__idx"] = np.arange(first_idx, first_idx + total, dtype="int64")
+        return pd.DataFrame({k: out[k] for k in names})
 
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None  # the session still open at the end of the last batch
+        chunk, emitted = None, 0
         for pdf in batches:
+            parts: list[dict] = []
             if pdf.empty:
                 continue
             keys = pdf[key].to_numpy()
@@ -120,27 +122,44 @@ def _local_sessions(key: str, gap: int):
             new_key[1:] = keys[1:] != keys[:-1]
             gap_break = np.zeros(n, dtype=bool)
             gap_break[1:] = (t[1:] - t[:-1]) >= gap
-            if open_s is not None:
-                new_key[0] = keys[0] != open_s[0]
-                gap_break[0] = (not new_key[0]) and (t[0] - open_s[3]) >= gap
+            if carry is not None:
+                new_key[0] = keys[0] != carry["key"]
+                gap_break[0] = (not new_key[0]) and (t[0] - carry["last"]) >= gap
             starts = new_key | gap_break
-            if open_s is None:
+            if carry is None:
                 starts[0] = True
-            sid = np.cumsum(starts)
-            bounds = np.flatnonzero(np.r_[True, sid[1:] != sid[:-1]])
-            ends = np.r_[bounds[1:], n]
-            for b, e in zip(bounds, ends):
-                if b == 0 and not starts[0]:
-                    open_s[3] = int(t[e - 1])
-                    open_s[4] += int(e - b)
-                    continue
-                if open_s is not None:
-                    close(open_s, bool(new_key[b]))
-                open_s = [keys[b], chunk, int(t[b]), int(t[e - 1]), int(e - b), bool(new_key[b])]
-        if open_s is not None:
-            close(open_s, True)
-        if rows[key]:
-            yield pd.DataFrame(rows)
+            first_start = int(np.argmax(starts)) if starts.any() else n
+            if carry is not None:
+                # Rows before the first start extend the open session.
+                if first_start > 0:
+                    carry["last"] = int(t[first_start - 1])
+                    carry["n"] += first_start
+                if first_start < n:
+                    parts.append({k: np.asarray([v]) for k, v in (
+                        (key, carry["key"]), ("__start", carry["start"]), ("__last", carry["last"]),
+                        ("__n", carry["n"]), ("__first", carry["first"]), ("__final", new_key[first_start]))})
+                    carry = None
+            at = np.flatnonzero(starts)
+            if len(at) == 0:
+                continue
+            closed = at[:-1]
+            nxt = at[1:]
+            if len(closed):
+                parts.append({key: keys[closed], "__start": t[closed], "__last": t[nxt - 1],
+                              "__n": (nxt - closed).astype("int64"), "__first": new_key[closed],
+                              "__final": new_key[nxt]})
+            s = at[-1]
+            carry = {"key": keys[s], "start": int(t[s]), "last": int(t[n - 1]), "n": int(n - s),
+                     "first": bool(new_key[s])}
+            if parts:
+                done = emit(parts, chunk, emitted)
+                emitted += len(done)
+                yield done
+        if carry is not None:
+            last = {k: np.asarray([v]) for k, v in (
+                (key, carry["key"]), ("__start", carry["start"]), ("__last", carry["last"]),
+                ("__n", carry["n"]), ("__first", carry["first"]), ("__final", True))}
+            yield emit([last], chunk, emitted)
     return scan
 
 

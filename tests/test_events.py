@@ -151,3 +151,28 @@ def test_sessions_of_a_hot_key_split_across_partitions(spark, partitions):
     want.append((7, start, n))
     want += [(8, base, 1), (9, base + timedelta(minutes=3), 1)]
     assert got == sorted(want)
+
+
+@pytest.fixture()
+def tiny_arrow_batches(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    yield
+    spark.conf.set(key, old)
+
+
+def test_ema_across_arrow_batches(spark, odd, tiny_arrow_batches):
+    ev = (spark.read.parquet(f"{odd}/app_events.parquet")
+          .filter(F.col("user_id").isNotNull() & F.col("value").isNotNull() & (F.col("user_id") < 40))
+          .select("user_id", "event_id", "ts", "value").distinct())
+    got = exponential_moving_average(ev, "user_id", ["ts", "event_id"], "value", 0.5, "smoothed",
+                                     partitions=3).toPandas()
+    want = brute_force_ema(ev.toPandas(), 0.5)
+    assert len(got) == len(want)
+    for eid, s in zip(got["event_id"], got["smoothed"]):
+        assert math.isclose(s, want[eid], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_session_summary_across_arrow_batches(spark, odd, tiny_arrow_batches):
+    assert_same_rows(events.session_summary(spark, odd), reference_sql("session_summary"), odd)
