@@ -7,6 +7,10 @@ size.  Each partition runs the recurrence over its sorted rows with pandas;
 then, for the few keys that cross a partition boundary (at most one per
 boundary), a scan over per-partition summaries gives the state each piece
 should have started from, and a closed-form correction fixes its rows.
+
+Sessionization works the same way: each partition cuts its sorted rows into
+sessions with numpy, and only the sessions touching a partition boundary (at
+most two per partition) go through a per-key merge.
 """
 
 from __future__ import annotations

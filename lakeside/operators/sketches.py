@@ -24,13 +24,13 @@ def heavy_hitters(df: DataFrame, key: str, support: float, error: float) -> Data
                            T.StructField("is_total", T.BooleanType())])
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, total = None, 0
+        pieces, total = [], 0
         for pdf in batches:
-            vc = pdf[key].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
+            pieces.append(pdf[key].value_counts())
             total += len(pdf)
         if not total:
             return
+        counts = pd.concat(pieces).groupby(level=0).sum()
         kept = counts[counts >= error * total]
         yield pd.DataFrame({key: list(kept.index) + [None],
                             "cnt": list(kept.to_numpy().astype("int64")) + [total],
