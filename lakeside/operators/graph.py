@@ -7,7 +7,7 @@ rounds and a lost executor does not replay the whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,11 +33,10 @@ def weighted_pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping
     trans = (both.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("__W")).alias("p"))
              .checkpoint(eager=True))
     # Start from the weighted degree share, the stationary distribution of
-    # the walk without teleports on an undirected graph: it is close to the
-    # answer, so far fewer rounds reach the tolerance than from 1/N.  The node
-    # table is bounded by the product catalog, so one window over it is cheap.
-    nodes = out_weight.select(F.col("src").alias("node"),
-                              (F.col("__W") / F.sum("__W").over(Window.partitionBy())).alias("rank"))
+    # the walk without teleports on an undirected graph, which is close to
+    # the answer.
+    total = out_weight.agg(F.sum("__W")).first()[0]
+    nodes = out_weight.select(F.col("src").alias("node"), (F.col("__W") / F.lit(float(total))).alias("rank"))
     ranks = nodes.checkpoint(eager=True)
     n = ranks.count()
     for i in range(1, max_iter + 1):
