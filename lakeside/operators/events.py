@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,14 +21,15 @@ def distinct_events(events: DataFrame, columns: Sequence[str] | None = None) ->
     ``events`` must hold ``event_id`` and ``received_at``.  Derive and select
     the few columns a job needs before calling this, so that only those travel
     through the shuffle; ``received_at`` is returned only if it is in
-    ``columns``.
+    ``columns``.  Copies that arrived at the same instant are equal, so which
+    of them is kept does not matter.
+
+    Numbering the copies of each event in arrival order and keeping the first
+    needs one shuffle and a sort per partition; unlike an aggregation over a
+    struct of the kept columns it does not sort every row map-side as well.
     """
     cols = list(columns or events.columns)
-    others = [c for c in cols if c not in ("event_id", "received_at")]
-    first = F.min_by(F.struct(*[F.col(c) for c in others]), "received_at") if others else None
-    aggs = [F.min("received_at").alias("received_at")]
-    if first is not None:
-        aggs.append(first.alias("__first"))
-    out = events.groupBy("event_id").agg(*aggs)
-    return out.select(*[F.col(c) if c in ("event_id", "received_at") else F.col(f"__first.{c}").alias(c)
-                        for c in cols])
+    keep = list(dict.fromkeys(["event_id", "received_at", *cols]))
+    first = F.row_number().over(Window.partitionBy("event_id").orderBy("received_at"))
+    return (events.select(*keep).withColumn("__copy", first)
+            .filter(F.col("__copy") == 1).select(*cols))
