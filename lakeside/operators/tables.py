@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,14 +49,15 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 
 def one_row_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) -> DataFrame:
-    """Keep one whole row per key: the one with the greatest ``prefer`` tuple.
+    """Keep one whole row per key: the one with the greatest ``prefer`` tuple
+    (compared left to right, a null below any value).
 
-    An aggregation, so it combines map-side and a hot key costs no more than
-    a cold one.
+    Rows of a key are numbered in that order after one shuffle on the key;
+    keys hold a handful of versions, so no group is large.
     """
-    others = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*prefer))
-    return df.groupBy(*keys).agg(best.alias("__row")).select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others])
+    order = [c.desc_nulls_last() for c in prefer]
+    best = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("__version", best).filter(F.col("__version") == 1).drop("__version")
 
 
 class KeyedTable:
