@@ -63,11 +63,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs write intermediate tables and their outputs below it, so that every
     executor can read them and a lost executor loses nothing.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # sessions without a SparkContext (Spark Connect)
+    found = context.getCheckpointDir() if context is not None else None
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
+        if found and context is not None:
+            context.setCheckpointDir(found)
     if not found:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors")
