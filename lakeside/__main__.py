@@ -50,6 +50,12 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--master", default=None, help="for local runs, e.g. local[8]")
+    stage = sub.add_parser("stage", help="write the order tables bucketed by order_id")
+    stage.add_argument("--tables", required=True)
+    stage.add_argument("--database", required=True)
+    stage.add_argument("--location", required=True, help="folder for the bucketed files")
+    stage.add_argument("--buckets", type=int, default=64)
+    stage.add_argument("--master", default=None)
     stream = sub.add_parser("stream", help="run a streaming job")
     stream.add_argument("job", choices=sorted(STREAM_JOBS))
     stream.add_argument("--source", required=True,
@@ -60,6 +66,12 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--once", action="store_true", help="consume what is there, then stop")
     stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.command == "stage":
+        from lakeside.sources.staging import stage_order_tables
+
+        spark = build_session(app_name="lakeside-stage", master=args.master, cluster=args.master is None)
+        stage_order_tables(spark, args.tables, args.database, args.location, args.buckets)
+        return
     if args.command == "stream":
         spark = build_session(app_name=f"lakeside-{args.job}", master=args.master, cluster=args.master is None)
         query = STREAM_JOBS[args.job](spark, args)
