@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,13 +36,14 @@ def heavy_hitters(df: DataFrame, key: str, support: float, error: float) -> Data
                             "cnt": list(kept.to_numpy().astype("int64")) + [total],
                             "is_total": [False] * len(kept) + [True]})
 
+    # At most 1/error + 1 rows per partition; kept so both uses below read
+    # the same summaries.
     partial = df.select(key).filter(F.col(key).isNotNull()).mapInPandas(summarize, schema)
-    merged = partial.groupBy(key, "is_total").agg(F.sum("cnt").cast("bigint").alias("est_count"))
-    # ``merged`` holds at most partitions / error rows, so one window over it is cheap.
-    n = F.sum(F.when(F.col("is_total"), F.col("est_count"))).over(Window.partitionBy())
-    return (merged.withColumn("__n", n)
-            .filter(~F.col("is_total") & (F.col("est_count") >= (support - error) * F.col("__n")))
-            .select(key, "est_count"))
+    partial = partial.checkpoint(eager=True)
+    n = partial.filter(F.col("is_total")).agg(F.sum("cnt")).first()[0] or 0
+    merged = (partial.filter(~F.col("is_total")).groupBy(key)
+              .agg(F.sum("cnt").cast("bigint").alias("est_count")))
+    return merged.filter(F.col("est_count") >= F.lit((support - error) * n))
 
 
 def hash_fraction(c: Column, seed: int) -> Column:
