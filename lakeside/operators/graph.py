@@ -45,10 +45,11 @@ def weighted_pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping
                    .agg(F.sum(F.col("rank") * F.col("p")).alias("__in")))
         new = contrib.select("node", (F.lit((1 - damping) / n) + damping * F.col("__in")).alias("rank"))
         if i % check_every == 0 or i == max_iter:
-            new = new.checkpoint(eager=True)
-            change = (new.join(ranks.withColumnRenamed("rank", "__old"), "node")
-                      .agg(F.sum(F.abs(F.col("rank") - F.col("__old")))).first()[0])
-            ranks = new
+            # Materialize the new ranks beside the previous ones, so the change
+            # is read from the checkpoint instead of recomputing the rounds.
+            both = new.join(ranks.withColumnRenamed("rank", "__old"), "node").checkpoint(eager=True)
+            change = both.agg(F.sum(F.abs(F.col("rank") - F.col("__old")))).first()[0]
+            ranks = both.select("node", "rank")
             if change < tol:
                 break
         else:
