@@ -1,7 +1,8 @@
 """Near-duplicate detection with MinHash signatures and banded LSH.
 
 Each text becomes a set of word shingles (hashed to 64 bits).  A signature of
-``bands * rows`` min-hashes is cut into bands; texts sharing any band hash are
+``bands * rows`` min-hashes (computed with numpy in a pandas UDF) is cut into
+bands; texts sharing any band hash are
 candidates, and each candidate pair is then scored by its exact Jaccard
 similarity.  Texts with identical shingle sets are first collapsed to one
 representative, so a body copied many times costs one signature, and its
@@ -11,8 +12,11 @@ number of reported pairs, not with the square of a bucket.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shingle_set(words: Column, size: int) -> Column:
@@ -27,9 +31,30 @@ def shingle_set(words: Column, size: int) -> Column:
     return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
 
 
+def _signature_udf(count: int, seed: int = 11):
+    """A pandas UDF giving ``count`` min-hashes of an array of 64-bit shingle hashes.
+
+    Hash i of x is the top 63 bits of (a_i * x + b_i) mod 2**64 with a_i odd
+    (multiply-shift hashing), computed for all shingles and all i at once with
+    numpy; an interpreted lambda per shingle and hash costs far more.
+    """
+    rng = np.random.default_rng(seed)
+    mult = rng.integers(1, 2**63, size=count, dtype=np.uint64) | np.uint64(1)
+    add = rng.integers(0, 2**63, size=count, dtype=np.uint64)
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def signature(sets: pd.Series) -> pd.Series:
+        out = []
+        for values in sets:
+            x = np.asarray(values, dtype=np.int64).view(np.uint64)
+            hashed = (x[:, None] * mult[None, :] + add[None, :]) >> np.uint64(1)
+            out.append(hashed.min(axis=0).astype(np.int64))
+        return pd.Series(out)
+    return signature
+
+
 def _signature(shingles: Column, count: int) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)),
-                       lambda i: F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, i))))
+    return _signature_udf(count)(shingles)
 
 
 def similar_pairs(docs: DataFrame, id_col: str, set_col: str, threshold: float,
