@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # No web server from batch and streaming jobs; pass extra_conf to turn
+    # the UI on for an interactive session.
+    "spark.ui.enabled": "false",
 }
 
 
