@@ -39,11 +39,14 @@ def clean_events_frame(events: DataFrame) -> DataFrame:
 
     Rows whose props is not a JSON object are dropped; copies are kept.
     """
-    parsed = events.withColumn("__obj", parse_object("props")).filter(F.col("__obj").isNotNull())
-    return parsed.select("event_id", "ts", "received_at", "user_id",
-                         clean_label("event_type").alias("event_type"),
-                         utc_date("ts").alias("event_day"), "value",
-                         integer_field(F.col("__obj"), "k").alias("k"))
+    parsed = events.withColumn("__obj", parse_object("props"))
+    typed = F.struct(F.col("event_id"), F.col("ts"), F.col("received_at"), F.col("user_id"),
+                     clean_label("event_type").alias("event_type"), utc_date("ts").alias("event_day"),
+                     F.col("value"), integer_field(F.col("__obj"), "k").alias("k"))
+    # A filter on the parsed value would be pushed below the projection and
+    # parse every text twice; emitting the row through a generator (no row
+    # when props is not an object) parses it once.
+    return parsed.select(F.inline(F.when(F.col("__obj").isNotNull(), F.array(typed))))
 
 
 def clean_events(spark: SparkSession, base_dir: str) -> DataFrame:
