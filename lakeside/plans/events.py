@@ -256,12 +256,15 @@ def props_key_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     parsed = _events(spark, base_dir).select(parse_object("props").alias("__obj"))
     fields = F.try_variant_get(F.col("__obj"), "$", "map<string,variant>")
-    valid = (parsed.filter(F.col("__obj").isNotNull())
-             .select(F.explode(fields).alias("key", "__v"))
-             .select("key", value_type(F.col("__v")).alias("value_type")))
-    invalid = parsed.filter(F.col("__obj").isNull()).select(
-        F.lit(None).cast("string").alias("key"), F.lit("invalid").alias("value_type"))
-    return valid.unionByName(invalid).groupBy("key", "value_type").agg(F.count(F.lit(1)).alias("rows"))
+    # One pass, one parse per row: each row yields its (key, type) entries,
+    # or a single (null, invalid) entry.
+    entries = F.when(
+        F.col("__obj").isNull(),
+        F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit("invalid").alias("value_type")))
+    ).otherwise(F.transform(F.map_entries(fields), lambda e: F.struct(
+        e["key"].alias("key"), value_type(e["value"]).alias("value_type"))))
+    return (parsed.select(F.inline(entries))
+            .groupBy("key", "value_type").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def daily_events_partitioned_write(spark: SparkSession, base_dir: str,
