@@ -29,6 +29,8 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "verified_buyer_reviews": sales.verified_buyer_reviews,
     "order_documents": sales.order_documents,
     "category_monthly_revenue": sales.category_monthly_revenue,
+    "shipping_sla_by_month": sales.shipping_sla_by_month,
+    "product_return_rate": sales.product_return_rate,
     # files and data quality
     "file_roundtrip": files.file_roundtrip,
     "profile_columns": quality.profile_columns,

@@ -3,10 +3,10 @@
 The feed is large and skewed (one user may hold a large share of the rows) and
 holds redelivered copies.  Row filters a job states (such as ignoring rows
 without a user) apply to the stored rows; the remaining copies of an event
-then collapse to the first-arriving one.  Counting jobs reduce each event to the few columns
-they need before the shuffle that removes copies; per-user results come from
-aggregations, which combine map-side, rather than from windows over a user's
-whole history.
+then collapse to the first-arriving one.  Counting jobs reduce each event to
+the few columns they need before the shuffle that removes copies; per-user
+results come from aggregations, which combine map-side, rather than from
+windows over a user's whole history.
 """
 
 from __future__ import annotations

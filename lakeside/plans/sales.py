@@ -345,3 +345,41 @@ def category_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return (per_product_month.join(products, "product_id")
             .groupBy("category", "month")
             .agg(F.sum("line_count").cast("bigint").alias("line_count"), exact_sum("revenue").alias("revenue")))
+
+
+SLA_DAYS = (2, 5, 10)
+
+
+def shipping_sla_by_month(spark: SparkSession, base_dir: str, days: tuple[int, ...] = SLA_DAYS) -> DataFrame:
+    """Per UTC order month: lines shipped on or after the order and the share
+    shipped within 2, 5 and 10 days; lines shipped before their order are
+    counted apart.  Lines whose order does not exist are left out."""
+    t = ShopTables(spark, base_dir)
+    orders = t.shop_orders.select("order_id", "order_ts")
+    lines = (t.order_lines.filter(F.col("ship_ts").isNotNull()).select("order_id", "ship_ts")
+             .join(orders, "order_id"))
+    delay = F.unix_micros("ship_ts") - F.unix_micros("order_ts")
+    on_time = [F.count_if((F.col("__d") >= 0) & (F.col("__d") <= d * 86_400_000_000)).alias(f"within_{d}_days")
+               for d in days]
+    summary = (lines.withColumn("__d", delay)
+               .groupBy(utc_month_start("order_ts").alias("month"))
+               .agg(F.count_if(F.col("__d") >= 0).alias("shipped_lines"),
+                    F.count_if(F.col("__d") < 0).alias("early_lines"), *on_time))
+    shares = [(F.col(f"within_{d}_days") / F.col("shipped_lines")).alias(f"share_{d}_days") for d in days]
+    return summary.select("*", *shares)
+
+
+def product_return_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product: units sold, units returned (negative quantities) and the
+    return rate, over lines whose order exists."""
+    t = ShopTables(spark, base_dir)
+    orders = t.shop_orders.select("order_id")
+    lines = (t.order_lines.filter(F.col("product_id").isNotNull())
+             .select("order_id", "product_id", "quantity").join(orders, "order_id"))
+    per_product = lines.groupBy("product_id").agg(
+        F.coalesce(F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))), F.lit(0)).cast("bigint")
+        .alias("units_sold"),
+        F.coalesce(-F.sum(F.when(F.col("quantity") < 0, F.col("quantity"))), F.lit(0)).cast("bigint")
+        .alias("units_returned"))
+    rate = F.when(F.col("units_sold") > 0, F.col("units_returned") / F.col("units_sold"))
+    return per_product.withColumn("return_rate", rate)

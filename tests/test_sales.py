@@ -10,7 +10,7 @@ SALES_JOBS = [
     "brand_revenue_by_year", "order_total_reconcile", "orders_by_status_month",
     "currency_totals", "shipping_delay_stats", "cohort_retention", "unmatched_rows",
     "customers_without_reviews", "customers_active_everywhere", "verified_buyer_reviews",
-    "order_documents", "category_monthly_revenue",
+    "order_documents", "category_monthly_revenue", "shipping_sla_by_month", "product_return_rate",
 ]
 
 
