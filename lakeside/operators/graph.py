@@ -36,6 +36,8 @@ def weighted_pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping
     # the walk without teleports on an undirected graph, which is close to
     # the answer.
     total = out_weight.agg(F.sum("__W")).first()[0]
+    if not total:
+        return out_weight.select(F.col("src").alias("node"), F.lit(0.0).alias("rank")).limit(0)
     nodes = out_weight.select(F.col("src").alias("node"), (F.col("__W") / F.lit(float(total))).alias("rank"))
     ranks = nodes.checkpoint(eager=True)
     n = ranks.count()

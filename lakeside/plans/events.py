@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeside.functions.json import integer_field, parse_object, string_field, value_type
 from lakeside.functions.text import clean_label
@@ -25,10 +26,13 @@ from lakeside.operators.ranking import top_k
 from lakeside.operators.sequential import exponential_moving_average
 from lakeside.operators.sketches import hash_fraction, heavy_hitters
 from lakeside.session import new_work_dir
-from lakeside.sources.tables import ShopTables
+from lakeside.sources.tables import APP_EVENTS, ShopTables
 
 EVENT_TYPES = ("view", "click", "add_to_cart", "purchase", "signup", "error")
 
+# Layout of the day-partitioned event folders.
+DAILY_EVENTS = T.StructType(APP_EVENTS.fields + [T.StructField("event_day", T.DateType())])
+
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return ShopTables(spark, base_dir).app_events
@@ -281,7 +285,7 @@ def daily_events_partitioned_write(spark: SparkSession, base_dir: str,
     (deduped.repartitionByRange("event_day", "event_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_day").parquet(out))
-    written = spark.read.parquet(out)
+    written = spark.read.schema(DAILY_EVENTS).parquet(out)
     return written.groupBy("event_day").agg(F.count(F.lit(1)).alias("event_count"))
 
 

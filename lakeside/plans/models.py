@@ -51,6 +51,10 @@ def review_language_detect(spark: SparkSession, base_dir: str) -> DataFrame:
          .select("review_id", "body", clean_label("lang").alias("known_lang")))
     train = r.filter(F.col("known_lang").isNotNull() & ~_held_out())
     score = r.filter(F.col("known_lang").isNull() | _held_out())
+    if score.isEmpty():
+        return spark.createDataFrame([], "review_id bigint, known_lang string, predicted_lang string")
+    if train.isEmpty():
+        raise ValueError("no reviews with a known language to learn from")
     indexer = StringIndexer(inputCol="known_lang", outputCol="label")
     model = Pipeline(stages=[indexer, *_text_features(),
                              NaiveBayes(smoothing=0.5, modelType="multinomial")]).fit(train)
@@ -72,6 +76,10 @@ def review_rating_classifier(spark: SparkSession, base_dir: str, seed: int = 7)
          .select("review_id", "body", (F.col("rating") >= 4).alias("label_bool")))
     r = r.withColumn("label", F.col("label_bool").cast("double"))
     train, test = r.filter(~_held_out()), r.filter(_held_out())
+    if test.isEmpty():
+        return spark.createDataFrame([], "review_id bigint, label boolean, predicted boolean, score double")
+    if train.isEmpty():
+        raise ValueError("no rated reviews to learn from")
     stages = _text_features()
     stages[-1].setOutputCol("tf")
     lr = LogisticRegression(maxIter=100, elasticNetParam=0.0)
@@ -123,6 +131,9 @@ def customer_kmeans_segments(spark: SparkSession, base_dir: str, k: int = 5, see
     so no single feature dominates the distance.
     """
     feats = customer_features(ShopTables(spark, base_dir))
+    if feats.isEmpty():
+        return spark.createDataFrame([], "customer_id bigint, segment int, " + ", ".join(
+            f"{c} double" for c in FEATURE_COLUMNS))
     logged = feats.select("customer_id", *FEATURE_COLUMNS, *[
         (F.signum(c) * F.log1p(F.abs(c))).alias(f"log_{c}") for c in FEATURE_COLUMNS])
     assembler = VectorAssembler(inputCols=[f"log_{c}" for c in FEATURE_COLUMNS], outputCol="raw")
@@ -149,6 +160,8 @@ def product_recommendations(spark: SparkSession, base_dir: str, k: int = 5, seed
     bought = (t.order_lines.filter((F.col("quantity") > 0) & F.col("product_id").isNotNull())
               .select("order_id", "product_id", "quantity").join(orders, "order_id")
               .groupBy("customer_id", "product_id").agg(F.sum("quantity").cast("float").alias("units")))
+    if bought.isEmpty():
+        return spark.createDataFrame([], "customer_id bigint, rank int, product_id bigint, score double")
     users = _dense_ids(bought, "customer_id", "user_ix")
     items = _dense_ids(bought, "product_id", "item_ix")
     ratings = bought.join(users, "customer_id").join(items, "product_id")
