@@ -69,6 +69,8 @@ def start_watermarked_hourly_counts(spark: SparkSession, landing_dir: str, out_d
 def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The counts: for the complete-mode job its newest finished trigger
     folder, for the watermarked job the appended windows."""
+    if not path_exists(spark, out_dir):
+        return spark.createDataFrame([], HOURLY_SCHEMA)
     finished = [name for name in list_folders(spark, out_dir)
                 if name.startswith("trigger=") and path_exists(spark, f"{out_dir}/{name}/_SUCCESS")]
     path = f"{out_dir}/{max(finished)}" if finished else out_dir

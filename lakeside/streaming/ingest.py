@@ -79,6 +79,8 @@ def start_event_ingest(spark: SparkSession, landing_dir: str, table_dir: str, ch
 
 def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The deduplicated events, one row per event_id."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], APP_EVENTS)
     return (spark.read.schema(EVENT_TABLE).parquet(table_dir)
             .filter(F.col("event_id").isNotNull()).select(*EVENT_COLUMNS))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeside.operators.tables import path_exists
 from lakeside.streaming.ingest import raw_events, start_with_partitions
 
 SESSION_SCHEMA = "user_id bigint, session_start timestamp, session_end timestamp, event_count bigint"
@@ -46,4 +47,6 @@ def start_sessions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoi
 
 
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    if not path_exists(spark, out_dir):
+        return spark.createDataFrame([], SESSION_SCHEMA)
     return spark.read.schema(SESSION_SCHEMA).parquet(out_dir)

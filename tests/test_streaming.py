@@ -82,3 +82,14 @@ def test_watermarked_counts_drop_rows_behind_the_watermark(spark, scratch):
     noon = T0.replace(tzinfo=None)
     assert rows == {(noon, "view"): 1, (noon + timedelta(hours=5), "view"): 1}
     assert got.filter(F.col("event_type") == "heartbeat").count() == 0
+
+
+def test_readers_of_missing_outputs_are_empty(spark, scratch):
+    from lakeside.streaming import purchases
+
+    missing = f"{scratch}/never-written"
+    assert ingest.read_event_table(spark, missing).count() == 0
+    assert counts.read_hourly_counts(spark, missing).count() == 0
+    assert sessions.read_sessions(spark, missing).count() == 0
+    assert purchases.read_user_purchase_totals(spark, missing).count() == 0
+    assert purchases.read_enriched_purchases(spark, missing).count() == 0
