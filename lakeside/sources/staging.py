@@ -24,11 +24,14 @@ def stage_order_tables(spark: SparkSession, base_dir: str, database: str, locati
     Choose ``buckets`` so that one bucket of order_lines holds a few hundred
     megabytes.  Fails if a table of that name already exists.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    root = location.rstrip("/")
+    # The database lives at the given (shared) location, not in a default
+    # warehouse folder.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/{database}.db'")
     for name in BUCKETED_TABLES:
         (read_table(spark, base_dir, name).write.mode("errorifexists")
          .bucketBy(buckets, "order_id").sortBy("order_id")
-         .option("path", f"{location.rstrip('/')}/{name}")
+         .option("path", f"{root}/{name}")
          .saveAsTable(f"{database}.{name}"))
 
 
