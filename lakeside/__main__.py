@@ -23,19 +23,19 @@ def _enriched(spark, args):
 
     dim = customer_dimension_frame(ShopTables(spark, args.tables))
     return purchases.start_enriched_purchases(spark, args.source, dim, args.out, args.checkpoint,
-                                              available_now=args.once)
+                                              available_now=args.once, state_partitions=args.state_partitions)
 
 
 STREAM_JOBS = {
     "ingest": lambda spark, a: ingest.start_event_ingest(spark, a.source, a.out, a.checkpoint, available_now=a.once),
-    "hourly_counts": lambda spark, a: counts.start_hourly_counts(spark, a.source, a.out, a.checkpoint,
-                                                                 available_now=a.once),
+    "hourly_counts": lambda spark, a: counts.start_hourly_counts(
+        spark, a.source, a.out, a.checkpoint, available_now=a.once, state_partitions=a.state_partitions),
     "watermarked_hourly_counts": lambda spark, a: counts.start_watermarked_hourly_counts(
-        spark, a.source, a.out, a.checkpoint, available_now=a.once),
-    "sessions": lambda spark, a: sessions.start_sessions(spark, a.source, a.out, a.checkpoint,
-                                                         available_now=a.once),
+        spark, a.source, a.out, a.checkpoint, available_now=a.once, state_partitions=a.state_partitions),
+    "sessions": lambda spark, a: sessions.start_sessions(
+        spark, a.source, a.out, a.checkpoint, available_now=a.once, state_partitions=a.state_partitions),
     "user_purchase_totals": lambda spark, a: purchases.start_user_purchase_totals(
-        spark, a.source, a.out, a.checkpoint, available_now=a.once),
+        spark, a.source, a.out, a.checkpoint, available_now=a.once, state_partitions=a.state_partitions),
     "enriched_purchases": _enriched,
 }
 
@@ -64,6 +64,8 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder shared by all executors")
     stream.add_argument("--tables", help="folder of shop tables, for enriched_purchases")
     stream.add_argument("--once", action="store_true", help="consume what is there, then stop")
+    stream.add_argument("--state-partitions", type=int, default=None,
+                        help="state store partitions of a stateful job, fixed at its first start")
     stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if args.command == "stage":

@@ -13,3 +13,17 @@ def test_list_names_every_job(capsys):
     main(["list"])
     names = {line.split(":")[0] for line in capsys.readouterr().out.splitlines()}
     assert {"revenue_by_region_year", "session_summary", "copurchase_lift"} <= names
+
+
+def test_stream_command_runs_once(spark, scratch):
+    from datetime import datetime
+
+    from lakeside.sources.tables import APP_EVENTS
+    from lakeside.streaming import counts
+
+    ts = datetime(2024, 5, 1, 10, 15)
+    spark.createDataFrame([(1, ts, ts, 3, "view", 1.0, "{}")], APP_EVENTS).write.parquet(f"{scratch}/landing/a")
+    main(["stream", "hourly_counts", "--source", f"{scratch}/landing", "--out", f"{scratch}/out",
+          "--checkpoint", f"{scratch}/ck", "--once", "--state-partitions", "2"])
+    rows = counts.read_hourly_counts(spark, f"{scratch}/out").collect()
+    assert [(r.event_type, r.event_count) for r in rows] == [("view", 1)]
