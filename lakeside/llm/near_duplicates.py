@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeside.llm.bloom import mark_possible
 from lakeside.llm.scan import mix, word_shingles
 from lakeside.operators.graph import connected_components
 from lakeside.session import new_work_dir
@@ -32,6 +33,9 @@ SMALL, TINY = 64, 7
 CELLS = 1 << 22
 FREQUENT = 64
 KEYS_PER_TASK = 1_500_000
+#: Sets that share a key are compared in blocks of this many.
+BLOCK = 2000
+BINS = 256
 _U = np.uint64
 
 
@@ -49,6 +53,11 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * common >= 75 * (len(both) - common)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of ``BINS`` parts, at most 255."""
+    return np.minimum(np.bincount((shingles >> _U(56)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes()
+
+
 def _segments(shingles: np.ndarray, scheme: int, lane: int) -> np.ndarray:
     """Names of the non-empty segments of a sorted set, smallest first.
 
@@ -91,29 +100,30 @@ def published_keys(shingles: np.ndarray, frequent: np.ndarray | None = None) ->
 
 
 def document_sets(documents: DataFrame) -> DataFrame:
-    """Per document ``n_shingles`` and ``set_id``, and rows (null doc_id, with
+    """Per document ``n_shingles``, ``set_id`` and ``sketch``, and rows (null doc_id, with
     ``cells``) that list cells in which a task counted many shingles."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, dtype=np.uint32)
-        schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
+        schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("sketch", pa.binary()),
                             ("cells", pa.list_(pa.struct([("cell", pa.int32()), ("n", pa.int64())])))])
         for batch in batches:
-            sizes, names = [], []
+            sizes, names, sketches = [], [], []
             for shingles in word_shingles(batch.column("text"), WIDTH):
                 counts[(shingles >> _U(42)).astype(np.int64)] += 1
                 sizes.append(len(shingles))
                 names.append(set_name(shingles) if len(shingles) else None)
+                sketches.append(sketch(shingles))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                                              pa.nulls(len(sizes), schema.field("cells").type)], schema=schema)
+                                              pa.array(sketches, pa.binary()), pa.nulls(len(sizes), schema.field("cells").type)], schema=schema)
         many = np.flatnonzero(counts >= 8 + 2 * int(counts.mean()))
         for first in range(0, len(many), 10_000):
             own = many[first:first + 10_000]
             cells = pa.array([[{"cell": int(c), "n": int(counts[c])} for c in own]], schema.field("cells").type)
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [cells], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [pa.nulls(1, pa.binary()), cells], schema=schema)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        measure, "doc_id long, n_shingles long, set_id long, cells array<struct<cell:int,n:bigint>>")
+        measure, "doc_id long, n_shingles long, set_id long, sketch binary, cells array<struct<cell:int,n:bigint>>")
 
 
 def _shared_keys(documents: DataFrame, frequent: np.ndarray, lanes: int) -> DataFrame:
@@ -191,31 +201,110 @@ def _shared_keys(documents: DataFrame, frequent: np.ndarray, lanes: int) -> Data
             .repartition(lanes, "lane").mapInArrow(match, "key long, set_id long, first long"))
 
 
-def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets whose texts are similar."""
+def _may_be_similar(pairs: DataFrame, named: DataFrame) -> DataFrame:
+    """Pairs (a, b) that their sketches do not rule out, with their documents.
+
+    The counts of two sets differ by at most as much as the sets do.
+    """
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+                    for c in ("sketch_a", "sketch_b"))
+            size_a, size_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+            near = ((7 * np.abs(a - b).sum(axis=1, dtype=np.int64) <= size_a + size_b)
+                    & (4 * np.minimum(size_a, size_b) >= 3 * np.maximum(size_a, size_b)))
+            yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(near))
+
+    for side in ("a", "b"):
+        pairs = pairs.join(named.select(F.col("set_id").alias(side), F.col("doc_id").alias(f"doc_{side}"),
+                                        F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    return pairs.select("a", "b", "doc_a", "doc_b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(
+        bound, "a long, b long, doc_a long, doc_b long")
+
+
+def _verify(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that are similar, by the texts of doc_a and doc_b."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [similar(a, b) for a, b in zip(word_shingles(batch.column("text_a"), WIDTH),
-                                                  word_shingles(batch.column("text_b"), WIDTH))]
+            # Another row with the same doc_id may hold another text.
+            kept = [similar(a, b) and set_name(a) == name_a and set_name(b) == name_b for a, b, name_a, name_b in zip(
+                word_shingles(batch.column("text_a"), WIDTH), word_shingles(batch.column("text_b"), WIDTH),
+                batch.column("a").to_pylist(), batch.column("b").to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return (pairs.join(texts.withColumnsRenamed({"set_id": "b", "text": "text_b"}), "b")
-            .join(texts.withColumnsRenamed({"set_id": "a", "text": "text_a"}), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
+    wanted = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
+    # Few documents are wanted; most others are not even shuffled.
+    texts = mark_possible(documents, "doc_id", wanted, "wanted").filter("wanted").drop("wanted")
+    return (pairs.join(texts.withColumnsRenamed({"doc_id": "doc_b", "text": "text_b"}), "doc_b")
+            .join(texts.withColumnsRenamed({"doc_id": "doc_a", "text": "text_a"}), "doc_a")
+            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct())
+
 
+def _close_pairs(keys: DataFrame, groups: DataFrame, named: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a key, are in different groups and may be similar.
 
-def _texts_of(documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """One text for each wanted set, from the document named for it."""
+    The sets of a frequent key are compared in square blocks of ``BLOCK`` sets,
+    so its work is spread over tasks, and only pairs that their sketches do not
+    rule out become rows.
+    """
+    labelled = keys.join(groups.select(F.col("node").alias("set_id"), "label"), "set_id").select("key", "set_id", "label")
+    mixed = (labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("size"))
+             .filter("low <> high").select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    cells = (labelled.join(mixed, "key").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set_id", "label")
+             .join(named.select("set_id", "n_shingles", "sketch"), "set_id")
+             .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
+
+    def pairs_of(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        ids, labels, sizes, i, j, own = (table[c].to_numpy() for c in ("set_id", "label", "n_shingles", "i", "j", "own"))
+        key = table["key"].to_numpy()
+        counts = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+        edges = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]), [True]]))
+        for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            for row in range(first, last):
+                # Within a diagonal block each pair is met once, else once from block i.
+                others = slice(row + 1, last) if i[row] == j[row] else slice(first, last) if own[row] == i[row] else slice(0, 0)
+                distinct = labels[others] != labels[row]
+                if i[row] != j[row]:
+                    distinct &= own[others] == j[row]
+                distinct &= (4 * np.minimum(sizes[others], sizes[row]) >= 3 * np.maximum(sizes[others], sizes[row]))
+                at = np.flatnonzero(distinct) + others.start
+                if len(at):
+                    distance = np.abs(counts[at] - counts[row]).sum(axis=1, dtype=np.int32)
+                    near = 7 * distance <= sizes[at] + sizes[row]
+                    if near.any():
+                        yield np.full(near.sum(), row), at[near], distance[near]
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:  # another row with the same doc_id may hold another text
-            names = [set_name(s) if len(s) else None for s in word_shingles(batch.column("text"), WIDTH)]
-            same = [a == b for a, b in zip(names, batch.column("set_id").to_pylist())]
-            yield batch.filter(pa.array(same, pa.bool_()))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            parts = list(pairs_of(table))
+            if parts:
+                x, y, distance = (np.concatenate(p) for p in zip(*parts))
+                ids, labels = table["set_id"].to_numpy(), table["label"].to_numpy()
+                swap = labels[x] > labels[y]
+                x, y = np.where(swap, y, x), np.where(swap, x, y)
+                _, kept = np.unique(np.stack([ids[x], ids[y]]), axis=1, return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(v[kept]) for v in (ids[x], ids[y], labels[x], distance.astype(np.int32))],
+                                                 ["a", "b", "label_a", "distance"])
+
+        held: pa.Table | None = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            last = [held[c][-1] for c in ("key", "i", "j")]
+            same = [held[c].to_numpy() == v.as_py() for c, v in zip(("key", "i", "j"), last)]
+            cut = int(np.argmax(same[0] & same[1] & same[2]))  # a cell may go on in the next batch
+            if cut:
+                yield from found(held.slice(0, cut).combine_chunks())
+                held = held.slice(cut)
+        if held is not None and len(held):
+            yield from found(held.combine_chunks())
 
-    return (documents.join(sets, "doc_id").select("set_id", "text").mapInArrow(check, "set_id long, text string")
-            .dropDuplicates(["set_id"]))
+    return cells.mapInArrow(compare, "a long, b long, label_a long, distance int").dropDuplicates(["a", "b"])
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -225,7 +314,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     lower-cased; a shorter text is one shingle) and ``component_id``, the
     smallest doc_id that can be reached over links, for every row.  A text that
     is null or has no words has no shingles and no links.  Rows without doc_id
-    are linked like others but name no group.
+    belong with equal sets only.
 
     Links inside a group that is already connected are not all compared; every
     pair that could connect two groups is.
@@ -245,26 +334,33 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     _shared_keys(documents, frequent, lanes).write.parquet(f"{folder}/keys")
     keys = spark.read.parquet(f"{folder}/keys")
 
-    # First each set is compared with the smallest it shares a key with.
-    named = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    named = sets.filter("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
+
+    def linked(pairs: DataFrame, step: str) -> DataFrame:
+        _may_be_similar(pairs, named).write.parquet(f"{folder}/{step}_pairs")
+        _verify(spark.read.parquet(f"{folder}/{step}_pairs"), documents).write.parquet(f"{folder}/{step}_links")
+        return spark.read.parquet(f"{folder}/{step}_links")
+
+    # First each set is compared with one that it shares many keys with.
     matched = keys.select("set_id").distinct()
-    _texts_of(documents, named.join(matched, "set_id")).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-    pairs = keys.filter("set_id <> first").groupBy(F.col("set_id").alias("b")).agg(F.min("first").alias("a"))
-    _verify(pairs, texts).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    likely = (keys.filter("set_id <> first").groupBy("set_id", "first").count()
+              .groupBy(F.col("set_id").alias("b")).agg(F.max_by("first", F.struct("count", "first")).alias("a")))
+    links = linked(likely, "first")
     groups = connected_components(matched, links, "set_id", "a", "b")
 
-    # Then all pairs that share a key but are not yet in one group.
-    split = keys.join(groups.select(F.col("node").alias("set_id"), "label"), "set_id").select("key", "set_id", "label")
-    mixed = split.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high").select("key")
-    split.join(mixed, "key").write.parquet(f"{folder}/open")
-    open_ = spark.read.parquet(f"{folder}/open")
-    rest = (open_.select("key", F.col("set_id").alias("a"), F.col("label").alias("label_a"))
-            .join(open_.select("key", F.col("set_id").alias("b"), F.col("label").alias("label_b")), "key")
-            .filter("a < b and label_a <> label_b").select("a", "b").distinct())
-    _verify(rest, texts).write.parquet(f"{folder}/more")
-    groups = connected_components(matched, links.unionByName(spark.read.parquet(f"{folder}/more")), "set_id", "a", "b")
+    # Then all pairs that share a key but are not yet in one group: first the
+    # closest of each group, which connects most of what is left, then the rest.
+    _close_pairs(keys, groups, named).write.parquet(f"{folder}/close")
+    close = spark.read.parquet(f"{folder}/close")
+    nearest = close.groupBy("b", "label_a").agg(F.min_by("a", F.struct("distance", "a")).alias("a")).select("a", "b")
+    links = links.unionByName(linked(nearest, "second"))
+    groups = connected_components(matched, links, "set_id", "a", "b")
+    label = groups.select("node", "label")
+    rest = (close.select("a", "b").join(nearest, ["a", "b"], "left_anti")
+            .join(label.withColumnsRenamed({"node": "a", "label": "label_a"}), "a")
+            .join(label.withColumnsRenamed({"node": "b", "label": "label_b"}), "b").filter("label_a <> label_b").select("a", "b"))
+    groups = connected_components(matched, links.unionByName(linked(rest, "third")), "set_id", "a", "b")
 
     grouped = (sets.filter("n_shingles > 0").join(groups.withColumnsRenamed({"node": "set_id"}), "set_id", "left")
                .select("doc_id", "n_shingles", F.coalesce("label", "set_id").alias("label")))

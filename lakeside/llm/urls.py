@@ -13,10 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeside.llm.bloom import mark_possible
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Each block is one 64-bit word, so the filter takes at most 2**20 rows.
-MOST_BLOCKS = 1 << 20
-BITS_PER_URL = 4
 
 
 @dataclass(frozen=True)
@@ -65,30 +64,6 @@ def match_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Colum
     return name, verdict
 
 
-def _block(url: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(blocks)).cast("int")
-
-
-def _mask(url: Column) -> Column:
-    bits = F.xxhash64(F.lit("bits"), url)
-    mask = F.lit(0).cast("long")
-    for i in range(BITS_PER_URL):
-        place = F.shiftrightunsigned(bits, 6 * i).bitwiseAND(F.lit(63)).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return mask
-
-
-def bloom_filter(listed: DataFrame, url: str) -> tuple[DataFrame, int]:
-    """Blocks of the filter as rows (block, word), and their number range.
-
-    There are about eight listed URLs to a block until ``MOST_BLOCKS`` is
-    reached; beyond that more URLs pass the filter and meet the exact join.
-    """
-    blocks = min(MOST_BLOCKS, max(64, listed.count() // 4))
-    words = listed.groupBy(_block(F.col(url), blocks).alias("block")).agg(F.bit_or(_mask(F.col(url))).alias("word"))
-    return words, blocks
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
     """Add host, path, rule and verdict (``allow`` or ``block``) to each row.
 
@@ -103,14 +78,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule], url:
     judged = (pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
               .withColumns({"rule": name, "verdict": verdict}))
     listed = listed.select(F.col("canonical").alias("__url")).filter("__url is not null").distinct()
-    words, blocks = bloom_filter(listed, "__url")
     open_ = judged.withColumn("__url", F.when(F.col("verdict").isNull(), canonical_url(F.col(url))))
-    tested = (open_.withColumn("__block", _block(F.col("__url"), blocks))
-              .join(F.broadcast(words.select(F.col("block").alias("__block"), F.col("word").alias("__word"))),
-                    "__block", "left")
-              .withColumn("__hit", F.coalesce(F.col("__url").isNotNull()
-                                              & (F.col("__word").bitwiseAND(_mask(F.col("__url"))) == _mask(F.col("__url"))),
-                                              F.lit(False))))
+    tested = mark_possible(open_, "__url", listed, "__hit")
     out = [*columns, "host", "path", "rule"]
     missed = tested.filter(~F.col("__hit")).select(*out, F.coalesce("verdict", F.lit("allow")).alias("verdict"))
     hits = (tested.filter("__hit").join(listed.withColumn("__listed", F.lit(True)), "__url", "left")
