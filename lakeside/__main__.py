@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder shared by all executors")
     stream.add_argument("--tables", help="folder of shop tables, for enriched_purchases")
     stream.add_argument("--once", action="store_true", help="consume what is there, then stop")
-    stream.add_argument("--state-partitions", type=int, default=None,
+    stream.add_argument("--state-partitions", type=int, default=200,
                         help="state store partitions of a stateful job, fixed at its first start")
     stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)

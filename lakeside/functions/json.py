@@ -15,14 +15,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse_object(c) -> Column:
     """The text parsed as a VARIANT when it is one JSON object, else null."""
     text = _col(c)
-    # Valid JSON that begins with "{" is an object; the end check refuses text
-    # trailing after the object, which the parser would ignore.
-    trimmed = F.trim(text)
-    is_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(is_object, F.try_parse_json(text))
+    # The parser ignores what follows a complete value.  Put into an array
+    # before an end mark, the text is one value only if the mark comes second.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"<end>"]')))
+    one = _once(listed, lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == "<end>", F.variant_get(v, "$[0]", "variant")))
+    return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), one)
 
 
 def is_json_object(c) -> Column:
@@ -32,25 +37,28 @@ def is_json_object(c) -> Column:
 
 def integer_field(obj: Column, key: str) -> Column:
     """Value of a top-level key when it is a JSON integer, else null."""
-    value = F.variant_get(obj, f"$.{key}", "variant")
-    return F.when(F.schema_of_variant(value) == "BIGINT",
-                  F.try_variant_get(obj, f"$.{key}", "bigint"))
+    return _once(F.variant_get(obj, f"$.{key}", "variant"),
+                 lambda v: F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint")))
 
 
 def string_field(obj: Column, key: str) -> Column:
     """Value of a top-level key when it is a JSON string, else null."""
-    value = F.variant_get(obj, f"$.{key}", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING",
-                  F.try_variant_get(obj, f"$.{key}", "string"))
+    return _once(F.variant_get(obj, f"$.{key}", "variant"),
+                 lambda v: F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string")))
 
 
 def value_type(variant_value: Column) -> Column:
     """JSON kind of a VARIANT value: string, integer, number, boolean,
-    object, array or null."""
+    object, array or null.
+
+    An integer beyond 64 bits is held as a decimal of at least 19 digits
+    without a fraction; shorter ones were written with a fraction, like 7.0.
+    """
     schema = F.schema_of_variant(variant_value)
     return (F.when(schema == "VOID", "null")
             .when(schema == "STRING", "string")
             .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
+            .when(schema.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
             .when(schema == "BOOLEAN", "boolean")
             .when(schema.startswith("OBJECT"), "object")
             .when(schema.startswith("ARRAY"), "array")

@@ -26,7 +26,8 @@ def weighted_pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping
 
     r(v) = (1 - d) / N + d * sum over neighbours u of r(u) * w(u, v) / W(u).
     Every node has an edge, so no rank leaks and the ranks sum to 1.  Stops
-    when the L1 change over ``check_every`` rounds falls below ``tol``.
+    when the L1 change over ``check_every`` rounds falls below ``tol``, and
+    fails if that takes more than ``max_iter`` rounds.
     """
     both = _undirected(edges, src, dst, weight)
     out_weight = both.groupBy("src").agg(F.sum("w").alias("__W"))
@@ -53,10 +54,10 @@ def weighted_pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping
             change = both.agg(F.sum(F.abs(F.col("rank") - F.col("__old")))).first()[0]
             ranks = both.select("node", "rank")
             if change < tol:
-                break
+                return ranks
         else:
             ranks = new
-    return ranks
+    raise RuntimeError(f"ranks still change after {max_iter} rounds; raise max_iter or tol")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str, src: str, dst: str,

@@ -32,9 +32,10 @@ def heavy_hitters(df: DataFrame, key: str, support: float, error: float) -> Data
             return
         counts = pd.concat(pieces).groupby(level=0).sum()
         kept = counts[counts >= error * total]
-        yield pd.DataFrame({key: list(kept.index) + [None],
-                            "cnt": list(kept.to_numpy().astype("int64")) + [total],
-                            "is_total": [False] * len(kept) + [True]})
+        # The total has no key.  It goes apart, as a missing value among integer
+        # keys would turn them into floats and alter large ones.
+        yield pd.DataFrame({key: kept.index, "cnt": kept.to_numpy().astype("int64"), "is_total": False})
+        yield pd.DataFrame({key: [None], "cnt": [total], "is_total": [True]})
 
     # At most 1/error + 1 rows per partition; kept so both uses below read
     # the same summaries.

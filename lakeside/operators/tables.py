@@ -113,6 +113,8 @@ class KeyedTable:
             # Cut the lineage to the files about to be replaced.
             merged = merged.checkpoint(eager=True)
         else:
+            # Marked before any data, so that a merge that dies can be repeated.
+            write_marker(self.spark, marker)
             merged = fresh
         # Range partitioning on (bucket, key) gives each task a contiguous
         # slice, so a task writes few bucket folders and a large bucket is
@@ -120,6 +122,4 @@ class KeyedTable:
         (merged.repartitionByRange(self.BUCKET, *self.keys).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.BUCKET).parquet(self.path))
-        if not path_exists(self.spark, marker):
-            write_marker(self.spark, marker)
         return self.read()

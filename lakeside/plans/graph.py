@@ -39,12 +39,12 @@ def basket_pairs(op: DataFrame, min_orders: int) -> DataFrame:
 
 def copurchase_pairs(spark: SparkSession, base_dir: str, min_orders: int = 5) -> DataFrame:
     """Pairs of products bought together in at least five orders."""
-    return frequent_pairs(ShopTables(spark, base_dir).order_lines, min_orders)
+    return frequent_pairs(ShopTables(spark, base_dir).lines_by_order, min_orders)
 
 
 def copurchase_product_rank(spark: SparkSession, base_dir: str, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of products in the frequent co-purchase graph."""
-    pairs = frequent_pairs(ShopTables(spark, base_dir).order_lines)
+    pairs = frequent_pairs(ShopTables(spark, base_dir).lines_by_order)
     ranks = weighted_pagerank(pairs, "product_a", "product_b", "order_count", damping)
     return ranks.select(F.col("node").alias("product_id"), F.col("rank").alias("rank_score"))
 
@@ -56,7 +56,7 @@ def product_components(spark: SparkSession, base_dir: str) -> DataFrame:
     which connects the same groups as linking every pair, with one edge per
     line instead of one per pair.
     """
-    op = order_products(ShopTables(spark, base_dir).order_lines)
+    op = order_products(ShopTables(spark, base_dir).lines_by_order)
     roots = op.groupBy("order_id").agg(F.min("product_id").alias("root"))
     edges = (op.join(roots, "order_id").filter(F.col("product_id") != F.col("root"))
              .select("product_id", "root").distinct())
@@ -74,7 +74,7 @@ def copurchase_lift(spark: SparkSession, base_dir: str, min_orders: int = 5) ->
     holding both, confidence of a -> b and b -> a, and lift = observed
     together / expected if independent.
     """
-    op = order_products(ShopTables(spark, base_dir).order_lines).checkpoint(eager=True)
+    op = order_products(ShopTables(spark, base_dir).lines_by_order).checkpoint(eager=True)
     baskets = op.select("order_id").distinct().count()
     per_product = op.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     pairs = basket_pairs(op, min_orders)

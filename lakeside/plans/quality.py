@@ -27,7 +27,8 @@ def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """(order_id, line_no) keys held by several rows, with their version count."""
     lines = ShopTables(spark, base_dir).order_lines.filter(
         F.col("order_id").isNotNull() & F.col("line_no").isNotNull())
-    versions = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # One exchange on the key serves both groupings.
+    versions = lines.repartition("order_id", "line_no").groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (versions.groupBy("order_id", "line_no")
             .agg(F.sum("n").cast("bigint").alias("row_count"),
                  F.count(F.lit(1)).alias("distinct_versions"))

@@ -174,7 +174,7 @@ def brand_revenue_by_year(spark: SparkSession, base_dir: str,
                           years: tuple[int, ...] = (2023, 2024)) -> DataFrame:
     """Net line revenue per trimmed brand with one column per order year."""
     t = ShopTables(spark, base_dir)
-    per_order_product = (t.order_lines.filter(F.col("product_id").isNotNull())
+    per_order_product = (t.lines_by_order.filter(F.col("product_id").isNotNull())
                          .groupBy("order_id", "product_id")
                          .agg(exact_sum(line_revenue()).alias("revenue")))
     orders = t.shop_orders.select("order_id", utc_year("order_ts").alias("year"))
@@ -313,7 +313,7 @@ def verified_buyer_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of reviews per language written by a buyer of the reviewed product."""
     t = ShopTables(spark, base_dir)
     orders = t.shop_orders.filter(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
-    bought = (t.order_lines.filter((F.col("quantity") > 0) & F.col("product_id").isNotNull())
+    bought = (t.lines_by_order.filter((F.col("quantity") > 0) & F.col("product_id").isNotNull())
               .select("order_id", "product_id").distinct()
               .join(orders, "order_id")
               .select("customer_id", "product_id").distinct()
@@ -334,7 +334,7 @@ def category_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     on partial sums rather than on lines.
     """
     t = ShopTables(spark, base_dir)
-    per_order_product = (t.order_lines.filter(F.col("product_id").isNotNull())
+    per_order_product = (t.lines_by_order.filter(F.col("product_id").isNotNull())
                          .groupBy("order_id", "product_id")
                          .agg(F.count(F.lit(1)).alias("line_count"), exact_sum(line_revenue()).alias("revenue")))
     orders = t.shop_orders.select("order_id", utc_month_start("order_ts").alias("month"))

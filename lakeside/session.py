@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Settings a job of this toolkit expects on a cluster.  Adaptive execution
@@ -37,21 +39,34 @@ CLUSTER_CONF = {
 }
 
 
+def _submitted_conf() -> SparkConf:
+    """Settings that ``spark-submit`` passed; none if the process was not submitted."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        SparkContext._ensure_initialized()
+    return SparkConf()
+
+
 def build_session(app_name: str = "lakeside", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None,
                   cluster: bool = False) -> SparkSession:
-    """Create or reuse a session with the recommended settings.
+    """Create a session with the recommended settings, or return the running one.
 
-    ``cluster=True`` adds ``CLUSTER_CONF``; ``shuffle_partitions`` and
-    ``extra_conf`` override either set.
+    ``cluster=True`` adds ``CLUSTER_CONF``.  Both sets give way to settings from
+    ``spark-submit``; ``shuffle_partitions`` and ``extra_conf`` override all.  A
+    running session is returned as it is.
     """
+    running = SparkSession.getActiveSession()
+    if running is not None:
+        return running
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     if cluster:
         conf.update(CLUSTER_CONF)
+    given = _submitted_conf()
+    conf = {key: value for key, value in conf.items() if not given.contains(key)}
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})

@@ -46,3 +46,7 @@ class StagedShopTables(ShopTables):
         if name in BUCKETED_TABLES:
             return self.spark.table(f"{self.database}.{name}")
         return super().__getattr__(name)
+
+    @property
+    def lines_by_order(self) -> DataFrame:
+        return self.order_lines  # bucketed by order_id

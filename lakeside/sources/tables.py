@@ -103,3 +103,9 @@ class ShopTables:
         if name in SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+    @property
+    def lines_by_order(self) -> DataFrame:
+        """Order lines with the lines of an order in one partition, so that
+        groupings and joins that include the order need no other exchange."""
+        return self.order_lines.repartition("order_id")

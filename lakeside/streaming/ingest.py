@@ -44,7 +44,8 @@ def start_with_partitions(spark: SparkSession, writer, state_partitions: int | N
 
 def raw_events(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw feed as a stream: every file landing below ``landing_dir``."""
-    reader = spark.readStream.schema(APP_EVENTS)
+    # By default files a week older than the newest one seen are skipped.
+    reader = spark.readStream.schema(APP_EVENTS).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{landing_dir.rstrip('/')}/*")
@@ -62,7 +63,8 @@ def _append_new_events(table_dir: str):
             held = (spark.read.schema(EVENT_TABLE).parquet(table_dir)
                     .filter(F.col("event_day").isin(days)).select("event_id", "event_day"))
             fresh = fresh.join(held, ["event_id", "event_day"], "left_anti")
-        (fresh.select(*EVENT_COLUMNS, "event_day").repartition("event_day").write.mode("append")
+        # A contiguous slice per task: few files a day, and a large day is split.
+        (fresh.select(*EVENT_COLUMNS, "event_day").repartitionByRange("event_day", "event_id").write.mode("append")
          .partitionBy("event_day").parquet(table_dir))
     return write
 

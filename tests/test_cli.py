@@ -23,7 +23,10 @@ def test_stream_command_runs_once(spark, scratch):
 
     ts = datetime(2024, 5, 1, 10, 15)
     spark.createDataFrame([(1, ts, ts, 3, "view", 1.0, "{}")], APP_EVENTS).write.parquet(f"{scratch}/landing/a")
+    before = spark.sparkContext.getConf().getAll(), spark.conf.get("spark.sql.shuffle.partitions")
     main(["stream", "hourly_counts", "--source", f"{scratch}/landing", "--out", f"{scratch}/out",
           "--checkpoint", f"{scratch}/ck", "--once", "--state-partitions", "2"])
     rows = counts.read_hourly_counts(spark, f"{scratch}/out").collect()
     assert [(r.event_type, r.event_count) for r in rows] == [("view", 1)]
+    # A running session keeps its settings.
+    assert (spark.sparkContext.getConf().getAll(), spark.conf.get("spark.sql.shuffle.partitions")) == before

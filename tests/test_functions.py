@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lakeside.functions.json import integer_field, is_json_object, parse_object, string_field
+from lakeside.functions.json import integer_field, is_json_object, parse_object, string_field, value_type
 from lakeside.functions.money import line_revenue
 from lakeside.functions.text import clean_category, normalize_whitespace, word_count
 from lakeside.functions.time import utc_date, utc_hour_start, utc_month_start, utc_year
@@ -17,6 +17,10 @@ PROPS = [
     ("{'k': 3}", False, None, None),
     ('{"k": 1, "src', False, None, None),
     ('{"k": 1} trailing', False, None, None),
+    ('{"k": 1}}', False, None, None),
+    ('{"k": 1} {"a": 2}', False, None, None),
+    ('{"k": 1}, {"a": 2}', False, None, None),
+    ('\t{"k": 4}\n', True, 4, None),
     ("[1, 2]", False, None, None),
     ("5", False, None, None),
     ("", False, None, None),
@@ -35,6 +39,13 @@ def test_props_parsing(spark):
         assert (row.ok, row.k, row.src) == (ok, k, src), text
 
 
+def test_json_number_kinds(spark):
+    kinds = {"7": "integer", "7.0": "number", "7.5": "number", "1e3": "number", "12345678901234567890123": "integer"}
+    df = spark.createDataFrame([(f'{{"k": {n}}}',) for n in kinds], "props string")
+    rows = df.select(value_type(F.variant_get(parse_object("props"), "$.k", "variant"))).collect()
+    assert [r[0] for r in rows] == list(kinds.values())
+
+
 @pytest.mark.parametrize("tz", ["UTC", "America/Los_Angeles", "Asia/Kolkata"])
 def test_calendar_helpers_ignore_session_time_zone(spark, tz):
     old = spark.conf.get("spark.sql.session.timeZone")

@@ -1,10 +1,14 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeside.operators.events import distinct_events
+from lakeside.operators.graph import weighted_pagerank
 from lakeside.operators.ranking import global_position, top_k_per_group
 from lakeside.operators.sketches import heavy_hitters
+from lakeside.operators.tables import KeyedTable
 
 
 def test_global_position_numbers_rows_in_order(spark):
@@ -50,3 +54,24 @@ def test_distinct_events_keeps_the_first_arrival(spark):
     df = spark.createDataFrame(rows, "event_id long, received_at timestamp, user_id long, event_type string")
     got = sorted(tuple(r) for r in distinct_events(df).collect())
     assert got == [(1, datetime(2024, 1, 1, 0, 1), 8, "view"), (2, datetime(2024, 1, 2), None, "click")]
+
+
+def test_heavy_hitters_keep_large_ids(spark):
+    ids = [9007199254740993] * 6 + [9007199254740995] * 4
+    rows = heavy_hitters(spark.createDataFrame([(i,) for i in ids], "id long"), "id", support=0.1, error=0.01).collect()
+    assert sorted(map(tuple, rows)) == [(9007199254740993, 6), (9007199254740995, 4)]
+
+
+def test_keyed_table_recovers_from_a_first_merge_that_died(spark, scratch):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(spark, f"{scratch}/table", schema, ["id"], buckets=4)
+    rows = spark.createDataFrame([(1, 1), (2, 5)], schema)
+    with pytest.raises(Exception, match="made to fail"):
+        table.merge(rows.withColumn("v", F.when(F.col("id") == 2, F.raise_error(F.lit("made to fail"))).otherwise(F.col("v"))), [F.col("v")])
+    assert sorted(map(tuple, table.merge(rows, [F.col("v")]).collect())) == [(1, 1), (2, 5)]
+
+
+def test_ranks_that_do_not_settle_are_an_error(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 2.0)], "a long, b long, w double")
+    with pytest.raises(RuntimeError, match="still change"):
+        weighted_pagerank(edges, "a", "b", "w", max_iter=1)
