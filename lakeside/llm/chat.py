@@ -108,7 +108,8 @@ def format_conversations(conversations: DataFrame, ranks: bytes) -> tuple[DataFr
     """
     spark = conversations.sparkSession
     folder = new_work_dir(spark, "conversation_tree")
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    order = (Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     turns = (conversations.select("conv_id", "turn", escape(F.coalesce("role", F.lit(""))).alias("role"),
                                   escape(F.coalesce("text", F.lit(""))).alias("text"))
              .withColumn("depth", F.row_number().over(order)))
