@@ -155,13 +155,31 @@ def test_exact_vector_search(spark):
     assert got == want
 
 
+def whole_text_segmentation(text: str, vocabulary: pieces.Vocabulary) -> list[int]:
+    """The best segmentation of a text that is not cut into units."""
+    table = {piece: (score, i) for piece, i, score in vocabulary.rows}
+    worst = min(score for score, _ in table.values()) - pieces.FALLBACK_COST
+    best: list[tuple[float, list[int]]] = [(0.0, [])]
+    for end in range(1, len(text) + 1):
+        arriving = [(best[start][0] + table[text[start:end]][0], start, [table[text[start:end]][1]])
+                    for start in range(max(0, end - 16), end) if text[start:end] in table]
+        if text[end - 1] not in table:
+            arriving.append((best[end - 1][0] + worst, end - 1, [vocabulary.byte_ids[b] for b in text[end - 1].encode()]))
+        score, start, ids = max(arriving)
+        best.append((score, best[start][1] + ids))
+    return best[-1][1]
+
+
 def test_pieces_round_trip(spark, monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    texts = ["", None, " ", "Hello world", "  two\n\nnew\tline ", "▁ literal ▁x", "日本語 😀 é" * 9, "a" * 200]
+    texts = ["", None, " ", "Hello world", "  two\n\nnew\tline ", "▁ literal ▁x", "日本語 😀 é" * 9, "a" * 200, "It's 1,234 x2 (naïve) tests; U.S."]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = pieces.decode(pieces.encode(df, model), model).orderBy("doc_id").collect()
     assert [r.decoded for r in got] == [t or "" for t in texts]
+    vocabulary = pieces.Vocabulary(model)
+    for i in (3, 8):
+        assert got[i].pieces == whole_text_segmentation(" " + texts[i], vocabulary)
     monkeypatch.setattr(pieces, "MOST_BROADCAST", 5)
     assert [r.pieces for r in pieces.encode(df, model).orderBy("doc_id").collect()] == [r.pieces for r in got]
 
