@@ -8,6 +8,10 @@ advance; ``read_event_table`` leaves them out.  The table is
 the deduplication state: a replayed batch after a crash finds its events
 already written and appends nothing, and only the event days present in the
 batch are read to check for them.
+
+Should a copy be processed later that had arrived earlier, it goes to a folder
+beside the table, and ``read_event_table`` gives it in place of the other.
+Streams that read the table therefore see every event once, as first processed.
 """
 
 from __future__ import annotations
@@ -51,7 +55,16 @@ def raw_events(spark: SparkSession, landing_dir: str, max_files_per_trigger: int
     return reader.parquet(f"{landing_dir.rstrip('/')}/*")
 
 
+def _earlier_copies(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}_earlier_copies"
+
+
 def _append_new_events(table_dir: str):
+    def append(events: DataFrame, folder: str) -> None:
+        # A contiguous slice per task: few files a day, and a large day is split.
+        (events.select(*EVENT_COLUMNS, "event_day").repartitionByRange("event_day", "event_id").write.mode("append")
+         .partitionBy("event_day").parquet(folder))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = distinct_events(batch).withColumn("event_day", utc_date("ts"))
@@ -61,11 +74,14 @@ def _append_new_events(table_dir: str):
             return
         if path_exists(spark, table_dir):
             held = (spark.read.schema(EVENT_TABLE).parquet(table_dir)
-                    .filter(F.col("event_day").isin(days)).select("event_id", "event_day"))
+                    .filter(F.col("event_day").isin(days) & F.col("event_id").isNotNull())
+                    .select("event_id", "event_day", F.col("received_at").alias("held_at")))
+            known = fresh.join(held, ["event_id", "event_day"])
+            earlier = known.filter(F.col("received_at") < F.col("held_at"))
+            if not earlier.isEmpty():
+                append(earlier, _earlier_copies(table_dir))
             fresh = fresh.join(held, ["event_id", "event_day"], "left_anti")
-        # A contiguous slice per task: few files a day, and a large day is split.
-        (fresh.select(*EVENT_COLUMNS, "event_day").repartitionByRange("event_day", "event_id").write.mode("append")
-         .partitionBy("event_day").parquet(table_dir))
+        append(fresh, table_dir)
     return write
 
 
@@ -80,11 +96,15 @@ def start_event_ingest(spark: SparkSession, landing_dir: str, table_dir: str, ch
 
 
 def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The deduplicated events, one row per event_id."""
+    """The deduplicated events, one row per event_id: its earliest copy."""
     if not path_exists(spark, table_dir):
         return spark.createDataFrame([], APP_EVENTS)
-    return (spark.read.schema(EVENT_TABLE).parquet(table_dir)
-            .filter(F.col("event_id").isNotNull()).select(*EVENT_COLUMNS))
+    events = (spark.read.schema(EVENT_TABLE).parquet(table_dir)
+              .filter(F.col("event_id").isNotNull()).select(*EVENT_COLUMNS))
+    if not path_exists(spark, _earlier_copies(table_dir)):
+        return events
+    earlier = distinct_events(spark.read.schema(EVENT_TABLE).parquet(_earlier_copies(table_dir)).select(*EVENT_COLUMNS))
+    return events.join(earlier.select("event_id"), "event_id", "left_anti").select(*EVENT_COLUMNS).unionByName(earlier)
 
 
 def event_table_stream(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -36,6 +36,19 @@ def test_ingest_keeps_first_copy_once_across_restarts(spark, scratch):
     assert got[2].received_at == (T0 + timedelta(minutes=5, seconds=1)).replace(tzinfo=None)
 
 
+def test_ingest_gives_the_earliest_copy_whatever_the_order(spark, scratch):
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/events", f"{scratch}/ck"
+    for folder, delay in (("a", 7200), ("b", 60), ("c", 3600), ("d", 5)):
+        land(spark, f"{landing}/{folder}", [ev(1, 0, value=float(delay), arrived_after=delay), ev(delay, 1)])
+        run(ingest.start_event_ingest(spark, landing, table, ck))
+    run(ingest.start_event_ingest(spark, landing, table, f"{scratch}/replayed"))
+    got = {r.event_id: r for r in ingest.read_event_table(spark, table).collect()}
+    assert sorted(got) == [1, 5, 60, 3600, 7200]
+    assert got[1].value == 5.0 and got[1].received_at == (T0 + timedelta(seconds=5)).replace(tzinfo=None)
+    # Streams that follow the table count the event once.
+    assert spark.read.parquet(table).filter("event_id = 1").count() == 1
+
+
 def test_ingest_replayed_batch_writes_nothing_twice(spark, scratch):
     landing, table = f"{scratch}/landing", f"{scratch}/events"
     land(spark, f"{landing}/a", [ev(1, 0), ev(2, 5)])
