@@ -242,12 +242,13 @@ def _verify(pairs: DataFrame, documents: DataFrame) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct())
 
 
-def _close_pairs(keys: DataFrame, groups: DataFrame, named: DataFrame) -> DataFrame:
+def _close_pairs(keys: DataFrame, groups: DataFrame, named: DataFrame, nearest: bool) -> DataFrame:
     """Pairs (a, b) that share a key, are in different groups and may be similar.
 
     The sets of a frequent key are compared in square blocks of ``BLOCK`` sets,
     so its work is spread over tasks, and only pairs that their sketches do not
-    rule out become rows.
+    rule out become rows.  With ``nearest``, each set of a block comes with its
+    closest partner alone, so there are no more pairs than sets.
     """
     labelled = keys.join(groups.select(F.col("node").alias("set_id"), "label"), "set_id").select("key", "set_id", "label")
     mixed = (labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("size"))
@@ -259,11 +260,11 @@ def _close_pairs(keys: DataFrame, groups: DataFrame, named: DataFrame) -> DataFr
              .join(named.select("set_id", "n_shingles", "sketch"), "set_id")
              .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
 
-    def pairs_of(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-        ids, labels, sizes, i, j, own = (table[c].to_numpy() for c in ("set_id", "label", "n_shingles", "i", "j", "own"))
-        key = table["key"].to_numpy()
+    def pairs_of(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        labels, sizes, i, j, own, key = (table[c].to_numpy() for c in ("label", "n_shingles", "i", "j", "own", "key"))
         counts = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
         edges = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]), [True]]))
+        partner, least = np.full(len(key), -1), np.full(len(key), np.iinfo(np.int32).max)
         for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
             for row in range(first, last):
                 # Within a diagonal block each pair is met once, else once from block i.
@@ -276,20 +277,26 @@ def _close_pairs(keys: DataFrame, groups: DataFrame, named: DataFrame) -> DataFr
                 if len(at):
                     distance = np.abs(counts[at] - counts[row]).sum(axis=1, dtype=np.int32)
                     near = 7 * distance <= sizes[at] + sizes[row]
-                    if near.any():
-                        yield np.full(near.sum(), row), at[near], distance[near]
+                    at, distance = at[near], distance[near]
+                    if len(at) and nearest:
+                        closer = distance < least[at]
+                        partner[at[closer]], least[at[closer]] = row, distance[closer]
+                        best = int(np.argmin(distance))
+                        if distance[best] < least[row]:
+                            partner[row], least[row] = at[best], distance[best]
+                    elif len(at):
+                        yield np.full(len(at), row), at
+        if nearest:
+            yield np.flatnonzero(partner >= 0), partner[partner >= 0]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
             parts = list(pairs_of(table))
             if parts:
-                x, y, distance = (np.concatenate(p) for p in zip(*parts))
-                ids, labels = table["set_id"].to_numpy(), table["label"].to_numpy()
-                swap = labels[x] > labels[y]
-                x, y = np.where(swap, y, x), np.where(swap, x, y)
-                _, kept = np.unique(np.stack([ids[x], ids[y]]), axis=1, return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(v[kept]) for v in (ids[x], ids[y], labels[x], distance.astype(np.int32))],
-                                                 ["a", "b", "label_a", "distance"])
+                ids = table["set_id"].to_numpy()
+                x, y = (ids[np.concatenate(p)] for p in zip(*parts))
+                pairs = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
         held: pa.Table | None = None
         for batch in batches:
@@ -304,7 +311,7 @@ def _close_pairs(keys: DataFrame, groups: DataFrame, named: DataFrame) -> DataFr
         if held is not None and len(held):
             yield from found(held.combine_chunks())
 
-    return cells.mapInArrow(compare, "a long, b long, label_a long, distance int").dropDuplicates(["a", "b"])
+    return cells.mapInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -349,17 +356,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = linked(likely, "first")
     groups = connected_components(matched, links, "set_id", "a", "b")
 
-    # Then all pairs that share a key but are not yet in one group: first the
-    # closest of each group, which connects most of what is left, then the rest.
-    _close_pairs(keys, groups, named).write.parquet(f"{folder}/close")
-    close = spark.read.parquet(f"{folder}/close")
-    nearest = close.groupBy("b", "label_a").agg(F.min_by("a", F.struct("distance", "a")).alias("a")).select("a", "b")
-    links = links.unionByName(linked(nearest, "second"))
+    # Then each set with the closest one outside its group, which connects most
+    # of what is left, and last all pairs that share a key but no group yet.
+    links = links.unionByName(linked(_close_pairs(keys, groups, named, nearest=True), "second"))
     groups = connected_components(matched, links, "set_id", "a", "b")
-    label = groups.select("node", "label")
-    rest = (close.select("a", "b").join(nearest, ["a", "b"], "left_anti")
-            .join(label.withColumnsRenamed({"node": "a", "label": "label_a"}), "a")
-            .join(label.withColumnsRenamed({"node": "b", "label": "label_b"}), "b").filter("label_a <> label_b").select("a", "b"))
+    compared = spark.read.parquet(f"{folder}/second_pairs").select("a", "b")
+    rest = _close_pairs(keys, groups, named, nearest=False).join(compared, ["a", "b"], "left_anti")
     groups = connected_components(matched, links.unionByName(linked(rest, "third")), "set_id", "a", "b")
 
     grouped = (sets.filter("n_shingles > 0").join(groups.withColumnsRenamed({"node": "set_id"}), "set_id", "left")
