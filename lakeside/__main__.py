@@ -32,8 +32,7 @@ STREAM_JOBS = {
         spark, a.source, a.out, a.checkpoint, available_now=a.once, state_partitions=a.state_partitions),
     "watermarked_hourly_counts": lambda spark, a: counts.start_watermarked_hourly_counts(
         spark, a.source, a.out, a.checkpoint, available_now=a.once, state_partitions=a.state_partitions),
-    "sessions": lambda spark, a: sessions.start_sessions(
-        spark, a.source, a.out, a.checkpoint, available_now=a.once, state_partitions=a.state_partitions),
+    "sessions": lambda spark, a: sessions.start_sessions(spark, a.source, a.out, a.checkpoint, available_now=a.once),
     "user_purchase_totals": lambda spark, a: purchases.start_user_purchase_totals(
         spark, a.source, a.out, a.checkpoint, available_now=a.once, state_partitions=a.state_partitions),
     "enriched_purchases": _enriched,

@@ -86,9 +86,13 @@ def _append_new_events(table_dir: str):
 
 
 def start_event_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the ingest of ``landing_dir`` into the event table at ``table_dir``."""
-    writer = (raw_events(spark, landing_dir, max_files_per_trigger).writeStream
+                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       where: str = "true") -> StreamingQuery:
+    """Start the ingest of ``landing_dir`` into the event table at ``table_dir``.
+
+    Rows that do not satisfy ``where`` are ignored before copies are compared.
+    """
+    writer = (raw_events(spark, landing_dir, max_files_per_trigger).filter(where).writeStream
               .foreachBatch(_append_new_events(table_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

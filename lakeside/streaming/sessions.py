@@ -1,52 +1,67 @@
-"""User sessions in event time from the raw feed.
-
-A session closes after 30 minutes without events.  Rows without a user are
-ignored, then copies of an event (which share its ts) are dropped within the
-watermark.  The event-time watermark trails the newest event by
-``allowed_lateness``; late rows within it still join their sessions, and a
-session is appended once the watermark has passed its end, so the state holds
-only the sessions and event ids of that horizon.
+"""User sessions in event time, however late an event arrives.
+
+A session closes after ``gap_seconds`` without events.  The stream follows the
+deduplicated event table and keeps no state: two events in the same time slot of
+``gap_seconds`` always share a session, so each trigger appends, per user and
+slot, the first and last event time and the number of events.
+``read_sessions`` joins neighbouring slots to sessions.  A late event thus
+extends or joins sessions that were read before.
+
+The output folder belongs to one checkpoint.  A trigger that is repeated after a
+crash appends the same rows again, and they are read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeside.operators.tables import path_exists
-from lakeside.streaming.ingest import raw_events, start_with_partitions
+from lakeside.streaming.ingest import event_table_stream
 
+SLOT_SCHEMA = "trigger bigint, user_id bigint, slot bigint, first_ts timestamp, last_ts timestamp, event_count bigint"
 SESSION_SCHEMA = "user_id bigint, session_start timestamp, session_end timestamp, event_count bigint"
+GAP_SECONDS = 1800
+
 
+def start_sessions(spark: SparkSession, table_dir: str, out_dir: str, checkpoint_dir: str,
+                   gap_seconds: int = GAP_SECONDS, available_now: bool = True) -> StreamingQuery:
+    """Append the active slots of each user in the event table to ``out_dir``.
 
-def start_sessions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                   gap_seconds: int = 1800, allowed_lateness: str = "4 days",
-                   available_now: bool = True,
-                   state_partitions: int | None = None) -> StreamingQuery:
-    """Append each user's closed sessions to ``out_dir``."""
-    events = (raw_events(spark, landing_dir)
-              .filter(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
-              .withWatermark("ts", allowed_lateness)
-              .dropDuplicatesWithinWatermark(["event_id"]))
-    # Spark joins two events whose session windows merely touch; a window one
-    # microsecond shorter makes a gap of exactly ``gap_seconds`` start a new
-    # session, and the microsecond is added back to the session end.
-    window_gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
-    sessions = (events.groupBy("user_id", F.session_window("ts", window_gap).alias("s"))
-                .agg(F.count("event_id").alias("event_count")))
-    # Filtering on the count, an aggregate, keeps heartbeat sessions out of
-    # the output while their rows still advance the watermark.
-    closed = (sessions.filter(F.col("event_count") > 0)
-              .select("user_id", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-                      "event_count"))
-    writer = (closed.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-              .option("checkpointLocation", checkpoint_dir))
+    Rows without a user or ts are ignored.
+    """
+    events = event_table_stream(spark, table_dir).filter("event_id IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        at = F.unix_micros("ts")
+        slot = at - F.pmod(at, F.lit(gap_seconds * 1_000_000))
+        (batch.groupBy(F.lit(batch_id).cast("long").alias("trigger"), "user_id", slot.alias("slot"))
+         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("event_count"))
+         .write.mode("append").parquet(out_dir))
+
+    writer = events.select("user_id", "ts").writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return start_with_partitions(spark, writer, state_partitions)
+    return writer.start()
+
 
+def read_sessions(spark: SparkSession, out_dir: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """All sessions so far; ``gap_seconds`` must be the one the stream was given.
 
-def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    One shuffle by user serves every step.  A user's slots are bounded by the
+    clock (48 a day and trigger at half an hour), not by the user's events.
+    """
     if not path_exists(spark, out_dir):
         return spark.createDataFrame([], SESSION_SCHEMA)
-    return spark.read.schema(SESSION_SCHEMA).parquet(out_dir)
+    slots = (spark.read.schema(SLOT_SCHEMA).parquet(out_dir).repartition("user_id").distinct()
+             .groupBy("user_id", "slot")
+             .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("event_count").alias("event_count")))
+    in_time = Window.partitionBy("user_id").orderBy("slot")
+    idle = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(in_time))
+    numbered = (slots.withColumn("starts", F.when(idle < gap_seconds * 1_000_000, 0).otherwise(1))
+                .withColumn("session", F.sum("starts").over(in_time)))
+    return (numbered.groupBy("user_id", "session")
+            .agg(F.min("first_ts").alias("session_start"),
+                 (F.max("last_ts") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
+                 F.sum("event_count").alias("event_count"))
+            .drop("session"))

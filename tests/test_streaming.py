@@ -59,17 +59,33 @@ def test_ingest_replayed_batch_writes_nothing_twice(spark, scratch):
 
 
 def test_sessions_split_at_exactly_the_gap(spark, scratch):
-    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
     rows = [ev(1, 0), ev(2, 29.99), ev(3, 59.98), ev(4, 89.98), ev(4, 89.98, arrived_after=60),
             ev(6, 0, user=2), ev(7, 0, user=None)]
-    land(spark, f"{landing}/a", rows)
-    run(sessions.start_sessions(spark, landing, out, ck))
-    beat = T0 + timedelta(days=30)
-    land(spark, f"{landing}/b", [(None, beat, beat, 0, "heartbeat", None, None)])
-    run(sessions.start_sessions(spark, landing, out, ck))
-    got = sorted((r.user_id, r.session_start, r.event_count) for r in sessions.read_sessions(spark, out).collect())
+    assert sessions_after(spark, scratch, "a", rows) == [(1, 0, 89.98, 3), (1, 89.98, 119.98, 1), (2, 0, 30, 1)]
+
+
+def sessions_after(spark, scratch, folder, rows):
+    """Land the rows, run both jobs, and give (user, start, end, events) in minutes."""
+    landing, table, out = f"{scratch}/landing", f"{scratch}/events", f"{scratch}/out"
+    land(spark, f"{landing}/{folder}", rows)
+    run(ingest.start_event_ingest(spark, landing, table, f"{scratch}/ck_ingest"))
+    run(sessions.start_sessions(spark, table, out, f"{scratch}/ck"))
     start = T0.replace(tzinfo=None)
-    assert got == [(1, start, 3), (1, start + timedelta(minutes=89.98), 1), (2, start, 1)]
+    return sorted((r.user_id, *(round((t - start) / timedelta(minutes=1), 2) for t in (r.session_start, r.session_end)), r.event_count)
+                  for r in sessions.read_sessions(spark, out).collect())
+
+
+def test_events_ten_days_late_change_their_sessions(spark, scratch):
+    late = {"arrived_after": 10 * 86400}
+    assert sessions_after(spark, scratch, "a", [ev(1, 0), ev(2, 40), ev(3, 15_000)]) == [
+        (1, 0, 30, 1), (1, 40, 70, 1), (1, 15_000, 15_030, 1)]
+    joined = [(1, -5, 70, 4), (1, 15_000, 15_030, 1)]
+    assert sessions_after(spark, scratch, "b", [ev(4, 20, **late), ev(5, -5, **late), ev(1, 0, **late)]) == joined
+    # A trigger repeated after a crash appends its rows again.
+    out = f"{scratch}/out"
+    spark.read.parquet(out).filter("trigger = 1").write.parquet(f"{scratch}/again")
+    spark.read.parquet(f"{scratch}/again").write.mode("append").parquet(out)
+    assert sessions_after(spark, scratch, "c", [ev(5, -5, **late)]) == joined
 
 
 def test_hourly_counts_include_late_rows(spark, scratch):
