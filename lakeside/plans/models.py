@@ -7,6 +7,10 @@ transformers, so no vocabulary or id table is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -130,7 +134,8 @@ def customer_kmeans_segments(spark: SparkSession, base_dir: str, k: int = 5, see
     Counts and amounts are log-scaled (signed for refunds) and standardized
     so no single feature dominates the distance.
     """
-    feats = customer_features(ShopTables(spark, base_dir))
+    # The fit passes over the features many times.
+    feats = customer_features(ShopTables(spark, base_dir)).checkpoint(eager=True)
     if feats.isEmpty():
         return spark.createDataFrame([], "customer_id bigint, segment int, " + ", ".join(
             f"{c} double" for c in FEATURE_COLUMNS))
@@ -149,28 +154,55 @@ def _dense_ids(values: DataFrame, col: str, name: str) -> DataFrame:
     return global_position(distinct, [F.asc(col)], name).withColumn(name, F.col(name).cast("int"))
 
 
-def product_recommendations(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
-    """Top k product recommendations per ordering customer from implicit feedback.
-
-    Alternating least squares over (customer, product, units bought); ids are
-    mapped to dense integers with a distributed sort, not a driver-side index.
-    """
+def product_recommendations(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Up to k products for each ordering customer that the customer has not bought yet."""
     t = ShopTables(spark, base_dir)
     orders = t.shop_orders.filter(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
-    bought = (t.order_lines.filter((F.col("quantity") > 0) & F.col("product_id").isNotNull())
-              .select("order_id", "product_id", "quantity").join(orders, "order_id")
-              .groupBy("customer_id", "product_id").agg(F.sum("quantity").cast("float").alias("units")))
+    return recommend(t.order_lines.filter((F.col("quantity") > 0) & F.col("product_id").isNotNull())
+                     .select("order_id", "product_id", "quantity").join(orders, "order_id")
+                     .groupBy("customer_id", "product_id").agg(F.sum("quantity").cast("float").alias("units")), k)
+
+
+def recommend(bought: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """The k products of highest score per customer, without those in ``bought``.
+
+    ``bought`` has one row (customer_id, product_id, units) per pair.  Scores come
+    from alternating least squares over implicit feedback; ids are mapped to dense
+    integers with a distributed sort, not a driver-side index.  The factors of
+    the products sold, 16 numbers each, go to every task, so the catalog may
+    have a few million products; customers are scored in blocks.
+    """
+    bought = bought.checkpoint(eager=True)
+    schema = "customer_id bigint, rank int, product_id bigint, score double"
     if bought.isEmpty():
-        return spark.createDataFrame([], "customer_id bigint, rank int, product_id bigint, score double")
+        return bought.sparkSession.createDataFrame([], schema)
     users = _dense_ids(bought, "customer_id", "user_ix")
     items = _dense_ids(bought, "product_id", "item_ix")
-    ratings = bought.join(users, "customer_id").join(items, "product_id")
+    ratings = bought.join(users, "customer_id").join(items, "product_id").checkpoint(eager=True)
     als = ALS(userCol="user_ix", itemCol="item_ix", ratingCol="units", implicitPrefs=True, rank=16,
-              maxIter=10, regParam=0.05, alpha=2.0, seed=seed, coldStartStrategy="drop",
-              checkpointInterval=5)
+              maxIter=10, regParam=0.2, alpha=2.0, seed=seed, checkpointInterval=5)
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(k).select("user_ix", F.posexplode("recommendations").alias("pos", "rec"))
-    return (recs.join(users, "user_ix")
-            .join(items, F.col("rec.item_ix") == items["item_ix"])
-            .select("customer_id", (F.col("pos") + 1).cast("int").alias("rank"), "product_id",
-                    F.col("rec.rating").cast("double").alias("score")))
+    catalog = model.itemFactors.join(items, F.col("id") == F.col("item_ix")).select("product_id", "features").toPandas()
+    catalog = catalog.sort_values("product_id")
+    shared = bought.sparkSession.sparkContext.broadcast((catalog["product_id"].to_numpy(), np.stack(catalog["features"]).T))
+    owned = ratings.groupBy("user_ix", "customer_id").agg(F.collect_list("product_id").alias("owned"))
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        products, factors = shared.value
+        size = max(1, 5_000_000 // len(products))
+        for batch in batches:
+            for first in range(0, len(batch), size):
+                block = batch.iloc[first:first + size]
+                scores = np.stack(block["features"]) @ factors
+                for row, known in zip(scores, block["owned"]):
+                    row[np.searchsorted(products, known)] = -np.inf
+                top = np.argpartition(-scores, min(k, len(products)) - 1, axis=1)[:, :k]
+                top = np.take_along_axis(top, np.argsort(-np.take_along_axis(scores, top, axis=1), axis=1, kind="stable"), axis=1)
+                found = pd.DataFrame({"customer_id": np.repeat(block["customer_id"].to_numpy(), top.shape[1]),
+                                      "rank": np.tile(np.arange(1, top.shape[1] + 1), len(block)),
+                                      "product_id": products[top].ravel(),
+                                      "score": np.take_along_axis(scores, top, axis=1).ravel()})
+                yield found[np.isfinite(found["score"])]
+
+    return (model.userFactors.join(owned, F.col("id") == F.col("user_ix")).select("customer_id", "features", "owned")
+            .mapInPandas(best, schema))

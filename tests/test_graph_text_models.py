@@ -138,17 +138,29 @@ def test_kmeans_segments_are_tighter_than_random_groups(spark, sf001):
     assert spread([r.segment for r in rows]) < 0.6 * spread(shuffled)
 
 
-def test_recommendations_hit_purchases_more_than_chance(spark, sf001):
+def test_recommendations_are_new_to_the_customer(spark, sf001):
     recs = models.product_recommendations(spark, sf001).collect()
     _, bought = duckdb_rows(
         "SELECT DISTINCT o.customer_id, l.product_id FROM order_lines l JOIN shop_orders o "
         "ON l.order_id = o.order_id WHERE l.quantity > 0 AND l.product_id IS NOT NULL "
         "AND o.customer_id IS NOT NULL", sf001)
-    owned = {}
-    for c, p in bought:
-        owned.setdefault(c, set()).add(p)
     products = {p for _, p in bought}
-    hits = sum(r.product_id in owned.get(r.customer_id, ()) for r in recs) / len(recs)
-    chance = sum(len(v) for v in owned.values()) / (len(owned) * len(products))
-    assert set(owned) == {r.customer_id for r in recs}
-    assert hits > 2 * chance
+    unsold = {}
+    for c, p in bought:
+        unsold.setdefault(c, set(products)).discard(p)
+    found = {}
+    for r in recs:
+        found.setdefault(r.customer_id, set()).add(r.product_id)
+    assert all(found.get(c, set()) <= free and len(found.get(c, ())) == min(5, len(free)) for c, free in unsold.items())
+
+
+def test_recommendations_follow_the_tastes_of_similar_customers(spark):
+    import random
+
+    # Made-up purchases: even customers buy products 0 to 19, odd ones 20 to 39; each has a third of them.
+    rng = random.Random(3)
+    rows = [(c, p + 20 * (c % 2), 1.0) for c in range(80) for p in rng.sample(range(20), 7)]
+    rows += [(1000, p, 1.0) for p in range(40)]  # owns everything
+    recs = models.recommend(spark.createDataFrame(rows, "customer_id long, product_id long, units float")).collect()
+    assert {r.customer_id for r in recs} == set(range(80)) and len(recs) == 400
+    assert sum(r.product_id // 20 == r.customer_id % 2 for r in recs) >= 380
