@@ -1,4 +1,5 @@
 import math
+from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeside.operators.sequential import exponential_moving_average
 from lakeside.plans import events, reference_sql
+from lakeside.sources.tables import APP_EVENTS
 
 from .compare import assert_same_rows, duckdb_rows
 
@@ -176,3 +178,36 @@ def test_ema_across_arrow_batches(spark, odd, tiny_arrow_batches):
 
 def test_session_summary_across_arrow_batches(spark, odd, tiny_arrow_batches):
     assert_same_rows(events.session_summary(spark, odd), reference_sql("session_summary"), odd)
+
+
+def write_events(spark, folder, rows):
+    """A table of made-up events from (event_id, ts, received_at, user_id, event_type)."""
+    spark.createDataFrame([(*r, 1.0, None) for r in rows], APP_EVENTS).write.parquet(f"{folder}/app_events.parquet")
+
+
+def test_funnel_steps_count_in_order_and_within_a_day(spark, scratch):
+    steps = [(1, "view", 10, 0), (1, "add_to_cart", 10, 0), (1, "purchase", 10, 0),  # ties count
+             (2, "add_to_cart", 9, 0), (2, "view", 10, 0), (2, "purchase", 11, 0),  # cart before the view
+             (3, "view", 10, 0), (3, "purchase", 10, 30), (3, "add_to_cart", 11, 0),  # purchase before the cart
+             (4, "view", 23, 59), (4, "add_to_cart", 24, 1),  # cart on the next day
+             (5, " VIEW ", 30, 0), (5, "Add_To_Cart", 31, 0), (5, "purchase", 32, 0),
+             (None, "view", 10, 0)]
+    day = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    rows = [(i, t := day + timedelta(hours=h, minutes=m), t, user, kind) for i, (user, kind, h, m) in enumerate(steps)]
+    rows.append((13, rows[13][1], rows[13][1] + timedelta(hours=5), 5, "purchase"))  # delivered again
+    write_events(spark, scratch, rows)
+    got = {str(r.event_day): (r.viewers, r.carters, r.buyers) for r in events.daily_funnel(spark, scratch).collect()}
+    assert got == {"2024-03-01": (4, 2, 1), "2024-03-02": (1, 1, 1)}
+
+
+def test_snapshots_hold_what_had_arrived(spark, scratch):
+    arrivals = [(1, 1, 1, 1), (2, 20, 20, 1),  # replaced by a newer event
+                (3, 1, 1, 2),  # unchanged
+                (4, 20, 20, 3),  # new user
+                (5, 2, 2, 4), (6, 1, 20, 4),  # a late event that is older
+                (7, 15, 15, 5),  # arrives as the first snapshot is taken
+                (8, 31, 31, 6), (9, 3, 3, None)]
+    write_events(spark, scratch, [(i, datetime(2024, 1, t, tzinfo=timezone.utc), datetime(2024, 1, r, tzinfo=timezone.utc), user, "view")
+                                  for i, t, r, user in arrivals])
+    got = sorted((r.change, r.user_id, r.event_id) for r in events.snapshot_diff(spark, scratch).collect())
+    assert got == [("added", 1, 2), ("added", 3, 4), ("added", 5, 7), ("removed", 1, 1)]
