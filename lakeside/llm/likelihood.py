@@ -6,9 +6,8 @@ The sum of the log-probabilities of all words, each hidden in turn, scores a
 document.
 
 Words are hashed.  The most frequent hash buckets are classes of their own, all
-others share the remaining classes.  Every task trains on part of its own
-documents and the networks are averaged, so training grows with the corpus
-while no task sees more than its share.
+others share the remaining classes.  Every task trains on its own
+documents and the networks are averaged, so training grows with the corpus.
 """
 
 from __future__ import annotations
@@ -127,16 +126,15 @@ def word_counts(documents: DataFrame) -> np.ndarray:
     return out
 
 
-def train(documents: DataFrame, words: WordClasses, rounds: int = 3, share: float = 0.01, batch: int = 128,
-          rate: float = 0.5) -> Network:
+def train(documents: DataFrame, words: WordClasses, rounds: int = 3, batch: int = 128, rate: float = 0.5) -> Network:
     """Average the networks that the tasks train, ``rounds`` times.
 
-    Each round learns from another ``share`` of the documents, chosen by a hash
-    of their text.
+    Each round learns from other documents, and all rounds together from every
+    document once.
     """
     context = documents.sparkSession.sparkContext
     network = Network.start(words.class_shares)
-    place = F.pmod(F.xxhash64("text", F.lit("train")), F.lit(1_000_000))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds))
     lanes = 8
     for i in range(rounds):
         shared = context.broadcast((network, words.class_of))
@@ -169,7 +167,7 @@ def train(documents: DataFrame, words: WordClasses, rounds: int = 3, share: floa
                                                  ["lane", "seen", "network"])
 
         schema = "lane int, seen long, network binary"
-        chosen = documents.filter((place >= int(i * share * 1e6)) & (place < int((i + 1) * share * 1e6))).select("text")
+        chosen = documents.filter(place == i).select("text")
         found = chosen.mapInArrow(fit, schema).repartition(lanes, "lane").mapInArrow(average, schema).collect()
         if found:
             total = sum(np.frombuffer(r["network"], np.float32).astype(np.float64) * r["seen"] for r in found)

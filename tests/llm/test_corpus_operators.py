@@ -189,7 +189,7 @@ def test_likelihood_prefers_word_order_of_the_corpus(spark):
     rows = [(i, " ".join(WORDS[(s + k) % 13] for s in [rng.randrange(13)] for k in range(60))) for i in range(300)]
     shuffled = [(1000 + i, " ".join(rng.sample(t.split(), 60))) for i, t in rows[:20]]
     df = spark.createDataFrame([*rows, *shuffled, (5000, None)], "doc_id long, text string")
-    got = {r.doc_id: r for r in likelihood.score_documents(df, share=0.3).collect()}
+    got = {r.doc_id: r for r in likelihood.score_documents(df).collect()}
     assert got[5000].per_word is None and got[5000].log_likelihood == 0
     assert min(got[i].per_word for i in range(20)) > max(got[1000 + i].per_word for i in range(20))
 
