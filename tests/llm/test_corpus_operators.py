@@ -194,6 +194,14 @@ def test_likelihood_prefers_word_order_of_the_corpus(spark):
     assert min(got[i].per_word for i in range(20)) > max(got[1000 + i].per_word for i in range(20))
 
 
+def test_likelihood_predicts_each_word_of_a_larger_vocabulary(spark):
+    # Every word follows from its neighbours, so classes of several words each would cost over 1.3 a word.
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{(s + k) % 400}" for s in [rng.randrange(400)] for k in range(100))) for i in range(3000)]
+    got = likelihood.score_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.agg(F.avg("per_word")).first()[0] > -1
+
+
 @pytest.mark.parametrize("job", [queries.document_secrets, queries.document_groups, queries.document_quality, queries.document_languages,
                                  queries.mixed_documents, queries.similar_vectors, queries.document_pieces, queries.document_likelihoods])
 def test_empty_tables(spark, sf0001, scratch, job):
