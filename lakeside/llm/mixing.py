@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 #: Sources up to this number are broadcast with their tables; each of those
 #: takes at most a few kilobytes.
 MOST_BROADCAST = 5000
-#: Above this mean, the whole part repeats every document alike.
+#: Above this mean, a count is the sum of several draws with equal, smaller
+#: means, which keeps the tables short and is a Poisson variable as well.
 LARGE_RATE = 64.0
 
 
@@ -68,16 +69,21 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 1, source: s
     are drawn alike.  Sources missing from ``rates`` are left out.
     """
     columns = documents.columns
-    table = rates.select(
-        F.col("source").alias("__source"), F.when(F.col("rate") > LARGE_RATE, F.floor("rate")).otherwise(0).cast("int").alias("__fixed"),
-        F.when(F.col("rate") > LARGE_RATE, F.col("rate") - F.floor("rate")).otherwise(F.col("rate")).alias("__rate"))
+    draws = F.greatest(F.ceil(F.col("rate") / LARGE_RATE), F.lit(1)).cast("int")
+    table = rates.select(F.col("source").alias("__source"), draws.alias("__draws"), (F.col("rate") / draws).alias("__rate"))
     table = table.withColumn("__sums", poisson_table(F.col("__rate"))).drop("__rate")
     if rates.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST:
         table = F.broadcast(table)
-    draw = uniform(seed, F.col("doc_id"), F.xxhash64("text"))
+    key = [F.col("doc_id"), F.xxhash64("text")]
+
+    def count(draw: Column) -> Column:
+        return F.size(F.filter("__sums", lambda p: p <= draw))
+
+    more = F.when(F.col("__draws") > 1, F.aggregate(
+        F.sequence(F.lit(2), F.col("__draws")), F.lit(0), lambda n, i: n + count(uniform(seed, *key, i)))).otherwise(0)
     drawn = (documents.join(table, F.col(source).eqNullSafe(F.col("__source")))
-             .withColumn("__draw", draw)
-             .withColumn("__count", F.col("__fixed") + F.size(F.filter("__sums", lambda p: p <= F.col("__draw")))))
+             .withColumn("__draw", uniform(seed, *key))
+             .withColumn("__count", count(F.col("__draw")) + more))
     copies = (drawn.filter("__count > 0")
               .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__count"))))
               .withColumn("__place", F.xxhash64(F.lit(seed), F.lit("order"), "doc_id", F.xxhash64("text"), "__copy")))

@@ -140,6 +140,13 @@ def test_mixing_reaches_the_weights(spark):
     assert mixing.mix_sources(df.limit(0), mixing.repetition_rates(df.limit(0))).count() == 0
 
 
+def test_high_rates_repeat_documents_by_a_poisson_variable(spark):
+    df = spark.createDataFrame([(i, "w", "small") for i in range(1000)], "doc_id long, text string, source string")
+    rates = spark.createDataFrame([("small", 150.5)], "source string, rate double")
+    mean, variance = mixing.mix_sources(df, rates).groupBy("doc_id").count().agg(F.avg("count"), F.variance("count")).first()
+    assert abs(mean - 150.5) < 2 and abs(variance - 150.5) < 30
+
+
 def test_exact_vector_search(spark):
     rng = np.random.default_rng(2)
     values = np.round(rng.normal(size=(300, 20)), 2)
