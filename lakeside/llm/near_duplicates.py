@@ -223,6 +223,18 @@ def _may_be_similar(pairs: DataFrame, named: DataFrame) -> DataFrame:
         bound, "a long, b long, doc_a long, doc_b long")
 
 
+def _texts_without_id(documents: DataFrame) -> DataFrame:
+    """One text for each set of the rows without doc_id, with the set's name as doc_id."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [set_name(shingles) if len(shingles) else None for shingles in word_shingles(batch.column("text"), WIDTH)]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), batch.column("text")], ["doc_id", "text"])
+
+    return (documents.filter("doc_id is null").select("text").mapInArrow(name, "doc_id long, text string")
+            .filter("doc_id is not null").dropDuplicates(["doc_id"]))
+
+
 def _verify(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that are similar, by the texts of doc_a and doc_b."""
 
@@ -321,7 +333,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     lower-cased; a shorter text is one shingle) and ``component_id``, the
     smallest doc_id that can be reached over links, for every row.  A text that
     is null or has no words has no shingles and no links.  Rows without doc_id
-    belong with equal sets only.
+    are linked like others.
 
     Links inside a group that is already connected are not all compared; every
     pair that could connect two groups is.
@@ -341,12 +353,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     _shared_keys(documents, frequent, lanes).write.parquet(f"{folder}/keys")
     keys = spark.read.parquet(f"{folder}/keys")
 
-    named = sets.filter("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
+    # A set that only rows without doc_id have goes by its own name.
+    _texts_without_id(documents).write.parquet(f"{folder}/unnamed")
+    texts = documents.filter("doc_id is not null").unionByName(spark.read.parquet(f"{folder}/unnamed"))
+    named = sets.filter("n_shingles > 0").groupBy("set_id").agg(
+        F.coalesce(F.min("doc_id"), F.col("set_id")).alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
 
     def linked(pairs: DataFrame, step: str) -> DataFrame:
         _may_be_similar(pairs, named).write.parquet(f"{folder}/{step}_pairs")
-        _verify(spark.read.parquet(f"{folder}/{step}_pairs"), documents).write.parquet(f"{folder}/{step}_links")
+        _verify(spark.read.parquet(f"{folder}/{step}_pairs"), texts).write.parquet(f"{folder}/{step}_links")
         return spark.read.parquet(f"{folder}/{step}_links")
 
     # First each set is compared with one that it shares many keys with.

@@ -73,6 +73,16 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert got == [(i, len(sets[i]), root[i]) for i in range(len(texts))]
 
 
+def test_rows_without_id_connect_near_duplicates(spark):
+    words = sentence(random.Random(8), 60).split()
+    # The sets of the first and the last text are too different, each is similar to the middle one.
+    texts = [" ".join(words), " ".join([*words[6:], "x1"]), " ".join([*words[13:], "x1", "x2"])]
+    df = spark.createDataFrame([(1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2])], "doc_id long, text string")
+    got = near_duplicates.near_duplicates(df).collect()
+    assert len(got) == 4 and {r.component_id for r in got} == {1}
+    assert {r.component_id for r in near_duplicates.near_duplicates(df.filter("doc_id is not null")).collect()} == {1, 2}
+
+
 def test_text_statistics():
     import pyarrow as pa
 
