@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeside.llm import chat, language, likelihood, mixing, near_duplicates, pieces, quality, secrets, vectors
+from lakeside.llm import (centroids, chat, codes, fingerprints, language, likelihood, lloyd, mixing, near_duplicates, pieces, quality,
+                          secrets, vectors)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -95,3 +97,33 @@ def document_pieces(spark: SparkSession, base_dir: str, model: str | None = None
 def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a model of the whole corpus."""
     return likelihood.score_documents(_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def clustered_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 components, among 16 found by k-means."""
+    embeddings = (_table(spark, base_dir, "embeddings").select("vec_id", lloyd.comparable(F.col("embedding"), 64).alias("v"))
+                  .filter("size(v) = 64"))
+    members, found = centroids.cluster(embeddings)
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(found.tolist())]
+    described = spark.createDataFrame(digests, "cluster int, centroid_sha256 string")
+    # One row per cluster.
+    inertia = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = inertia.agg(F.sum("cluster_inertia").alias("inertia"))
+    return (members.join(F.broadcast(inertia.join(described, "cluster").crossJoin(total)), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, and how much is lost, by vector and label."""
+    embeddings = _table(spark, base_dir, "embeddings").select("vec_id", "label", lloyd.comparable(F.col("embedding"), 1024).alias("v"))
+    encoded, codebooks = codes.compress(embeddings)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = encoded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (encoded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of every document, and its group of documents with close ones."""
+    found = fingerprints.near_duplicates(_table(spark, base_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
