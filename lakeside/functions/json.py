@@ -22,12 +22,14 @@ def _once(value: Column, use) -> Column:
 
 def parse_object(c) -> Column:
     """The text parsed as a VARIANT when it is one JSON object, else null."""
-    text = _col(c)
+    text = F.btrim(_col(c), F.lit(" \t\r\n"))
     # The parser ignores what follows a complete value.  Put into an array
     # before an end mark, the text is one value only if the mark comes second.
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"<end>"]')))
     one = _once(listed, lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == "<end>", F.variant_get(v, "$[0]", "variant")))
-    return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), one)
+    # Nothing can follow an object whose first closing brace ends the text.
+    flat = F.instr(text, "}") == F.length(text)
+    return F.when(text.startswith("{"), F.when(flat, F.try_parse_json(text)).otherwise(one))
 
 
 def is_json_object(c) -> Column:

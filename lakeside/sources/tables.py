@@ -72,6 +72,13 @@ REVIEW_TEXTS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+STORE_PURCHASES = T.StructType([
+    T.StructField("purchase_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("bought_ts", T.TimestampType()),
+])
+
 SCHEMAS = {
     "country_codes": COUNTRY_CODES,
     "catalog_products": CATALOG_PRODUCTS,
@@ -80,6 +87,7 @@ SCHEMAS = {
     "order_lines": ORDER_LINES,
     "app_events": APP_EVENTS,
     "review_texts": REVIEW_TEXTS,
+    "store_purchases": STORE_PURCHASES,
 }
 
 
