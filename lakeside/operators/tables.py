@@ -1,10 +1,4 @@
-"""Writing tables: write-and-read-back, and a keyed upsert on plain Parquet.
-
-``KeyedTable`` keeps one row per key.  Its rows are spread over hash buckets
-stored as partition folders; a merge rewrites only the buckets that the
-incoming keys touch, using dynamic partition overwrite, so the cost of a merge
-follows the size of the change, not of the table.
-"""
+"""Small helpers for writing tables and looking at their folders."""
 
 from __future__ import annotations
 
@@ -12,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -43,11 +36,6 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs_path(spark, path)
-    fs.create(hpath, False).close()
-
-
 def one_row_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) -> DataFrame:
     """Keep one whole row per key: the one with the greatest ``prefer`` tuple
     (compared left to right, a null below any value).
@@ -58,68 +46,3 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]
     order = [c.desc_nulls_last() for c in prefer]
     best = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("__version", best).filter(F.col("__version") == 1).drop("__version")
-
-
-class KeyedTable:
-    """A Parquet table holding one current row per key.
-
-    Choose ``buckets`` so that one bucket holds about a gigabyte: a merge
-    rewrites every bucket its keys touch.
-    """
-
-    BUCKET = "key_bucket"
-    # Present in every folder this class created; merges replace bucket
-    # folders only where it is found.
-    MARKER = "_keyed_table"
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: Sequence[str], buckets: int = 64):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.keys = list(keys)
-        self.buckets = buckets
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        with_bucket = T.StructType(self.schema.fields + [T.StructField(self.BUCKET, T.IntegerType())])
-        cols = [f.name for f in self.schema.fields]
-        return self.spark.read.schema(with_bucket).parquet(self.path).select(*cols)
-
-    def merge(self, incoming: DataFrame, prefer: Sequence[Column]) -> DataFrame:
-        """Upsert ``incoming``: each of its keys ends with one of its rows.
-
-        Among several incoming rows of a key, the one with the greatest
-        ``prefer`` tuple wins, so rerunning a merge with the same input leaves
-        the table as it was.
-        """
-        cols = [f.name for f in self.schema.fields]
-        fresh = one_row_per_key(incoming.select(*cols), self.keys, prefer).select(*cols)
-        fresh = fresh.withColumn(self.BUCKET, self._bucket())
-        marker = f"{self.path}/{self.MARKER}"
-        if self.exists() and not path_exists(self.spark, marker):
-            raise ValueError(f"{self.path} exists but was not created as a keyed table")
-        if self.exists():
-            touched = fresh.select(self.BUCKET).distinct()
-            current = self.read().withColumn(self.BUCKET, self._bucket())
-            kept = (current.join(F.broadcast(touched), self.BUCKET, "left_semi")
-                    .join(fresh.select(*self.keys), self.keys, "left_anti"))
-            merged = kept.select(*cols, self.BUCKET).unionByName(fresh)
-            # Cut the lineage to the files about to be replaced.
-            merged = merged.checkpoint(eager=True)
-        else:
-            # Marked before any data, so that a merge that dies can be repeated.
-            write_marker(self.spark, marker)
-            merged = fresh
-        # Range partitioning on (bucket, key) gives each task a contiguous
-        # slice, so a task writes few bucket folders and a large bucket is
-        # spread over several tasks and files.
-        (merged.repartitionByRange(self.BUCKET, *self.keys).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.BUCKET).parquet(self.path))
-        return self.read()

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lakeside.functions.json import is_json_object
 from lakeside.functions.text import clean_category, clean_label, trim_ws
 from lakeside.operators import profile
-from lakeside.operators.tables import KeyedTable, write_and_read
+from lakeside.operators.keyed import KeyedTable
+from lakeside.operators.tables import write_and_read
 from lakeside.session import new_work_dir
 from lakeside.sources.tables import ORDER_LINES, ShopTables
 

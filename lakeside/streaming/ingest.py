@@ -1,7 +1,6 @@
 """Exactly-once ingest of the raw event feed into a deduplicated event table.
 
-Each micro-batch keeps the first-arriving copy of every event
-(``min_by`` over ``received_at``), drops events the table already holds,
+Each micro-batch keeps the first-arriving copy of every event, drops events the table already holds,
 and appends the rest to folders partitioned by UTC event day.  Heartbeat
 rows (no event_id) are kept so that streams reading the table see event time
 advance; ``read_event_table`` leaves them out.  The table is
@@ -67,12 +66,10 @@ def _append_new_events(table_dir: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = distinct_events(batch).withColumn("event_day", utc_date("ts"))
-        fresh = fresh.checkpoint(eager=True)
+        # Kept for the steps below only; a lost executor's share is read again from the feed.
+        fresh = kept = distinct_events(batch).withColumn("event_day", utc_date("ts")).persist()
         days = [r[0] for r in fresh.select("event_day").distinct().collect()]
-        if not days:
-            return
-        if path_exists(spark, table_dir):
+        if days and path_exists(spark, table_dir):
             held = (spark.read.schema(EVENT_TABLE).parquet(table_dir)
                     .filter(F.col("event_day").isin(days) & F.col("event_id").isNotNull())
                     .select("event_id", "event_day", F.col("received_at").alias("held_at")))
@@ -81,7 +78,9 @@ def _append_new_events(table_dir: str):
             if not earlier.isEmpty():
                 append(earlier, _earlier_copies(table_dir))
             fresh = fresh.join(held, ["event_id", "event_day"], "left_anti")
-        append(fresh, table_dir)
+        if days:
+            append(fresh, table_dir)
+        kept.unpersist()
     return write
 
 
@@ -113,4 +112,4 @@ def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def event_table_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """New rows of the deduplicated event table as a stream."""
-    return spark.readStream.schema(EVENT_TABLE).option("basePath", table_dir).parquet(f"{table_dir}/event_day=*")
+    return spark.readStream.schema(EVENT_TABLE).option("maxFileAge", "36500d").option("basePath", table_dir).parquet(f"{table_dir}/event_day=*")

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeside.functions.text import clean_label
-from lakeside.operators.tables import KeyedTable, path_exists
+from lakeside.operators.keyed import KeyedTable
+from lakeside.operators.tables import path_exists
 from lakeside.streaming.ingest import event_table_stream, start_with_partitions
 
 TOTALS_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
@@ -48,8 +49,6 @@ def start_user_purchase_totals(spark: SparkSession, table_dir: str, out_dir: str
 
 
 def read_user_purchase_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    if not path_exists(spark, out_dir):
-        return spark.createDataFrame([], TOTALS_SCHEMA)
     return KeyedTable(spark, out_dir, TOTALS_SCHEMA, ["user_id"], buckets=16).read()
 
 

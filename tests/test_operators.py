@@ -8,7 +8,7 @@ from lakeside.operators.events import distinct_events
 from lakeside.operators.graph import weighted_pagerank
 from lakeside.operators.ranking import global_position, top_k_per_group
 from lakeside.operators.sketches import heavy_hitters
-from lakeside.operators.tables import KeyedTable
+from lakeside.operators.keyed import KeyedTable
 
 
 def test_global_position_numbers_rows_in_order(spark):
@@ -75,3 +75,22 @@ def test_ranks_that_do_not_settle_are_an_error(spark):
     edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 2.0)], "a long, b long, w double")
     with pytest.raises(RuntimeError, match="still change"):
         weighted_pagerank(edges, "a", "b", "w", max_iter=1)
+
+
+def test_keyed_table_survives_a_merge_that_dies_before_it_is_published(spark, scratch, monkeypatch):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(spark, f"{scratch}/table", schema, ["id"], buckets=2)
+    table.merge(spark.createDataFrame([(i, i) for i in range(20)], schema), [F.col("v")])
+    change = spark.createDataFrame([(3, 99), (50, 1)], schema)
+
+    def die(*_, **__):
+        raise RuntimeError("made to fail")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table.parts.versions, "publish", die)
+        with pytest.raises(RuntimeError):
+            table.merge(change, [F.col("v")])
+    assert sorted(map(tuple, table.read().collect())) == [(i, i) for i in range(20)]
+    want = sorted({i: i for i in range(20)} | {3: 99, 50: 1})
+    assert sorted(r.id for r in table.merge(change, [F.col("v")]).collect()) == want
+    assert {r.id: r.v for r in table.read().collect()}[3] == 99

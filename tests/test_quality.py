@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeside.plans import quality, reference_sql
-from lakeside.operators.tables import KeyedTable
+from lakeside.operators.keyed import KeyedTable
 from lakeside.sources.tables import ORDER_LINES
 
 from .compare import assert_same_rows
