@@ -14,7 +14,7 @@ import argparse
 
 from lakeside.jobs import BATCH_JOBS
 from lakeside.session import build_session
-from lakeside.streaming import counts, ingest, purchases, sessions
+from lakeside.streaming import carts, counts, ingest, purchases, sessions
 
 
 def _enriched(spark, args):
@@ -36,6 +36,8 @@ STREAM_JOBS = {
     "user_purchase_totals": lambda spark, a: purchases.start_user_purchase_totals(
         spark, a.source, a.out, a.checkpoint, available_now=a.once, state_partitions=a.state_partitions),
     "enriched_purchases": _enriched,
+    "abandoned_carts": lambda spark, a: carts.start_abandoned_carts(
+        spark, a.source, f"{a.out}/events", f"{a.out}/carts", a.checkpoint, available_now=a.once),
 }
 
 

@@ -15,6 +15,8 @@ Streams that read the table therefore see every event once, as first processed.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +60,8 @@ def _earlier_copies(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}_earlier_copies"
 
 
-def _append_new_events(table_dir: str):
+def append_new_events(table_dir: str):
+    """A ``foreachBatch`` function that adds a batch's events to the event table."""
     def append(events: DataFrame, folder: str) -> None:
         # A contiguous slice per task: few files a day, and a large day is split.
         (events.select(*EVENT_COLUMNS, "event_day").repartitionByRange("event_day", "event_id").write.mode("append")
@@ -92,21 +95,28 @@ def start_event_ingest(spark: SparkSession, landing_dir: str, table_dir: str, ch
     Rows that do not satisfy ``where`` are ignored before copies are compared.
     """
     writer = (raw_events(spark, landing_dir, max_files_per_trigger).filter(where).writeStream
-              .foreachBatch(_append_new_events(table_dir))
+              .foreachBatch(append_new_events(table_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The deduplicated events, one row per event_id: its earliest copy."""
+def read_event_table(spark: SparkSession, table_dir: str, days: list[date] | None = None) -> DataFrame:
+    """The deduplicated events, one row per event_id: its earliest copy.
+
+    With ``days``, only the events of these UTC days are read.
+    """
+    wanted = F.lit(True) if days is None else F.col("event_day").isin(days)
+
+    def read(path: str) -> DataFrame:
+        return spark.read.schema(EVENT_TABLE).parquet(path).filter(wanted)
+
     if not path_exists(spark, table_dir):
         return spark.createDataFrame([], APP_EVENTS)
-    events = (spark.read.schema(EVENT_TABLE).parquet(table_dir)
-              .filter(F.col("event_id").isNotNull()).select(*EVENT_COLUMNS))
+    events = read(table_dir).filter(F.col("event_id").isNotNull()).select(*EVENT_COLUMNS)
     if not path_exists(spark, _earlier_copies(table_dir)):
         return events
-    earlier = distinct_events(spark.read.schema(EVENT_TABLE).parquet(_earlier_copies(table_dir)).select(*EVENT_COLUMNS))
+    earlier = distinct_events(read(_earlier_copies(table_dir)).select(*EVENT_COLUMNS))
     return events.join(earlier.select("event_id"), "event_id", "left_anti").select(*EVENT_COLUMNS).unionByName(earlier)
 
 

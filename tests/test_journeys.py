@@ -11,7 +11,7 @@ from lakeside.sources.tables import APP_EVENTS, SHOP_ORDERS
 from .compare import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["order_source_attribution"])
+@pytest.mark.parametrize("name", ["order_source_attribution", "orders_in_sessions"])
 @pytest.mark.parametrize("base", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, base, name):
     folder = request.getfixturevalue(base)
@@ -35,11 +35,11 @@ def test_asof_join_with_one_key_across_partitions(spark, partitions, batch):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
 
-    def latest(key, t):
-        return max(((at, i) for i, k, at in right if None not in (key, t, k, at) and k == key and at <= t), default=None)
+    def before(key, t):
+        return [(at, i) for i, k, at in right if None not in (key, t, k, at) and k == key and at <= t]
 
-    assert sorted(((r.id, r.k, r.t, r.match and (r.match["at"], r.match.id)) for r in got), key=str) == sorted(
-        ((i, k, t, latest(k, t)) for i, k, t in left), key=str)
+    assert sorted(((r.id, r.k, r.t, r.match and (r.match["at"], r.match.id), r.seen) for r in got), key=str) == sorted(
+        ((i, k, t, max(before(k, t), default=None), len(before(k, t))) for i, k, t in left), key=str)
 
 
 def write_app_and_orders(spark, folder, events, orders):
@@ -57,3 +57,13 @@ def test_orders_credit_the_last_named_source(spark, scratch):
     write_app_and_orders(spark, scratch, events, [(1, 7, 9), (2, 7, 10), (3, 7, 9999), (4, 8, 4), (5, 8, 5), (6, None, 50), (7, 99, 50)])
     got = {r.order_id: (r.touch_event_id, r.source) for r in journeys.order_source_attribution(spark, scratch).collect()}
     assert got == {1: (1, "web"), 2: (3, "android"), 3: (3, "android"), 4: (None, None), 5: (7, ""), 6: (None, None), 7: (None, None)}
+
+
+def test_sessions_end_half_an_hour_after_their_last_event(spark, scratch):
+    events = [(i, m, 7, "view", None) for i, m in enumerate([0, 10, 10, 39, 69, 200])] + [(9, 5, 8, "view", None)]
+    asked = [(1, 7, -1), (2, 7, 0), (3, 7, 10), (4, 7, 68), (5, 7, 69), (6, 7, 98), (7, 7, 99), (8, 7, 229), (9, 8, 34), (10, 8, 35), (11, None, 5), (12, 99, 5)]
+    write_app_and_orders(spark, scratch, events, asked)
+    got = {r.order_id: r.session_start and (r.session_start.hour * 60 + r.session_start.minute, r.session_events, r.events_before)
+           for r in journeys.orders_in_sessions(spark, scratch).collect()}
+    assert got == {1: None, 2: (0, 4, 1), 3: (0, 4, 3), 4: (0, 4, 4), 5: (69, 1, 1), 6: (69, 1, 1), 7: None, 8: (200, 1, 1), 9: (5, 1, 1),
+                   10: None, 11: None, 12: None}

@@ -3,7 +3,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from lakeside.sources.tables import APP_EVENTS
-from lakeside.streaming import counts, ingest, sessions
+from lakeside.streaming import carts, counts, ingest, sessions
 
 T0 = datetime(2024, 3, 1, 12, 0, tzinfo=timezone.utc)
 
@@ -122,3 +122,29 @@ def test_readers_of_missing_outputs_are_empty(spark, scratch):
     assert sessions.read_sessions(spark, missing).count() == 0
     assert purchases.read_user_purchase_totals(spark, missing).count() == 0
     assert purchases.read_enriched_purchases(spark, missing).count() == 0
+
+
+def test_late_purchase_withdraws_an_abandoned_cart(spark, scratch):
+    where = (f"{scratch}/landing", f"{scratch}/events", f"{scratch}/carts", f"{scratch}/ck")
+    day = 24 * 60
+
+    def abandoned():
+        run(carts.start_abandoned_carts(spark, *where))
+        return sorted(r.event_id for r in carts.read_abandoned_carts(spark, where[2]).collect())
+
+    land(spark, f"{where[0]}/a", [
+        ev(1, 0, etype="add_to_cart"), ev(2, day, etype=" Purchase ", value=None),  # answered at exactly 24 hours
+        ev(3, 0, user=2, etype="add_to_cart"), ev(4, day + 0.001, user=2, etype="purchase"),  # a moment too late
+        ev(5, 30, user=3, etype="ADD_TO_CART"), ev(6, 29, user=3, etype="purchase"),  # bought before
+        ev(7, 0, user=4, etype="add_to_cart"), ev(8, 0, user=4, etype="purchase", value=-5.0),
+        ev(9, 0, user=None, etype="add_to_cart"), ev(10, 0, user=5, etype=None)])
+    assert abandoned() == [3, 5]
+    # Two weeks of other events, then a purchase that arrives ten days late.
+    land(spark, f"{where[0]}/b", [ev(100 + i, i * day, user=6, etype="add_to_cart") for i in range(14)])
+    assert abandoned() == [3, 5, *range(100, 114)]
+    land(spark, f"{where[0]}/c", [ev(11, 600, user=2, etype="purchase", arrived_after=10 * 86400)])
+    assert abandoned() == [5, *range(100, 114)]
+    # Neither a restart nor a feed read again from the start changes anything.
+    assert abandoned() == [5, *range(100, 114)]
+    where = (*where[:3], f"{scratch}/lost")
+    assert abandoned() == [5, *range(100, 114)]
