@@ -1,5 +1,5 @@
 -- Lines and net line revenue per cleaned category and UTC order month.
-SELECT lower(regexp_replace(trim(p.category, E' \t\n\r\f\v'), '\s+', ' ', 'g')) AS category,
+SELECT lower(regexp_replace(trim(p.category, E' \t\n\r'), '\s+', ' ', 'g')) AS category,
        CAST(date_trunc('month', o.order_ts) AS DATE) AS month,
        count(*) AS line_count,
        CAST(sum(CAST(l.quantity AS DECIMAL(10,0)) * l.unit_price * (1 - coalesce(l.discount, 0))) AS DECIMAL(38,4))

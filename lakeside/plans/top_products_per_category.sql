@@ -4,7 +4,7 @@ WITH r AS (
          CAST(sum(CAST(quantity AS DECIMAL(10,0)) * unit_price * (1 - coalesce(discount, 0))) AS DECIMAL(38,4)) AS revenue
   FROM order_lines WHERE product_id IS NOT NULL GROUP BY 1),
 j AS (
-  SELECT lower(regexp_replace(trim(p.category, E' \t\n\r\f\v'), '\s+', ' ', 'g')) AS category,
+  SELECT lower(regexp_replace(trim(p.category, E' \t\n\r'), '\s+', ' ', 'g')) AS category,
          p.product_id, p.product_name, r.revenue
   FROM r JOIN catalog_products p ON r.product_id = p.product_id),
 ranked AS (
