@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeside.functions.text import clean_category
 from lakeside.functions.time import MICROS_PER_DAY
+from lakeside.operators.sequences import frequent_sequences
 from lakeside.sources.tables import ShopTables
 
 
@@ -40,3 +41,15 @@ def repurchase_survival(spark: SparkSession, base_dir: str) -> DataFrame:
         "product_id", F.floor((F.coalesce("again", F.lit(end)) - F.col("at")) / F.lit(MICROS_PER_DAY)).alias("days"),
         F.col("again").isNotNull().alias("ended"))
     return survival(waited.join(categories, "product_id"), "category")
+
+
+def store_purchase_sequences(spark: SparkSession, base_dir: str, least: int = 10, share: int = 5000) -> DataFrame:
+    """Products that many customers buy one after another, as sequences of any length.
+
+    A sequence needs ``least`` customers and one in ``share`` of them all.
+    """
+    bought = (ShopTables(spark, base_dir).store_purchases.filter("customer_id is not null")
+              .select("customer_id", "product_id", F.unix_micros("bought_ts").alias("at")))
+    customers = bought.select("customer_id").distinct().count()
+    found = frequent_sequences(bought, "customer_id", "product_id", "at", max(least, -(-customers // share)))
+    return found.select("sequence", F.col("owners").alias("customers"))

@@ -1,3 +1,4 @@
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -32,3 +33,36 @@ def test_survival_of_a_worked_example(spark, scratch):
     write_store(spark, scratch, bought, {10: " Toys ", 11: "TOYS", 12: "garden  tools"})
     got = sorted((r.category, r.days, r.at_risk, r.repurchases, round(r.survival, 9)) for r in store.repurchase_survival(spark, scratch).collect())
     assert got == [("garden tools", 1, 2, 1, 0.5), ("toys", 5, 6, 2, round(4 / 6, 9)), ("toys", 10, 3, 1, round(4 / 6 * 2 / 3, 9))]
+
+
+def supports(history, sequence):
+    """Whether purchases [(day, product)] hold the products in order, each on a later day."""
+    last = -1
+    for product in sequence:
+        last = min((day for day, p in history if p == product and day > last), default=None)
+        if last is None:
+            return False
+    return True
+
+
+def test_sequences_equal_brute_force(spark, scratch):
+    rng = random.Random(8)
+    bought = [(1, rng.randrange(6), day) for day in range(60)]  # one customer buys everything
+    for customer in range(2, 60):
+        habit = rng.choice([(0, 1, 2, 0), (3, 3, 4), (5, 1)])
+        day = 0
+        for product in habit + tuple(rng.choices(range(6), k=2)):
+            bought.append((customer, product, day))
+            day += rng.choice([0, 1, 1, 2])
+    write_store(spark, scratch, bought + [(None, 0, 3), (None, 1, 4)])
+    histories = {}
+    for customer, product, day in bought:
+        histories.setdefault(customer, []).append((day, product))
+    want, longer = {}, [(p,) for p in range(6)]
+    while longer:
+        counts = {s: sum(supports(h, s) for h in histories.values()) for s in longer}
+        frequent = [s for s in longer if counts[s] >= 10]
+        want |= {s: counts[s] for s in frequent if len(s) > 1}
+        longer = [(*s, p) for s in frequent for p in range(6)]
+    got = {tuple(r.sequence): r.customers for r in store.store_purchase_sequences(spark, scratch).collect()}
+    assert got == want and max(map(len, got)) >= 4
