@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeside.plans import events, files, graph, models, quality, reviews, sales
+from lakeside.plans import activity, events, files, graph, journeys, models, quality, reviews, sales, search, store, warehouse
 
 BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     # sales
@@ -43,6 +43,7 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "referential_integrity_check": quality.referential_integrity_check,
     "conform_products": quality.conform_products,
     "customer_dimension": quality.customer_dimension,
+    "sales_warehouse_load": warehouse.sales_warehouse_load,
     # app events
     "clean_events": events.clean_events,
     "daily_active_users": events.daily_active_users,
@@ -63,7 +64,16 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_events_partitioned_write": events.daily_events_partitioned_write,
     "refunds_by_source": events.refunds_by_source,
     "session_summary": events.session_summary,
+    "rolling_active_users": activity.rolling_active_users,
+    "hourly_event_anomalies": activity.hourly_event_anomalies,
+    "order_source_attribution": journeys.order_source_attribution,
+    "orders_in_sessions": journeys.orders_in_sessions,
+    # store purchases
+    "repurchase_survival": store.repurchase_survival,
+    "store_purchase_sequences": store.store_purchase_sequences,
+    "store_taste_groups": store.store_taste_groups,
     # reviews
+    "review_search": search.review_search,
     "clean_reviews": reviews.clean_reviews,
     "word_counts": reviews.word_counts,
     "tfidf_top_terms": reviews.tfidf_top_terms,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeside.functions.text import clean_category
 from lakeside.functions.time import MICROS_PER_DAY
+from lakeside.operators.communities import common_owners, communities
 from lakeside.operators.sequences import frequent_sequences
 from lakeside.sources.tables import ShopTables
 
@@ -53,3 +54,15 @@ def store_purchase_sequences(spark: SparkSession, base_dir: str, least: int = 10
     customers = bought.select("customer_id").distinct().count()
     found = frequent_sequences(bought, "customer_id", "product_id", "at", max(least, -(-customers // share)))
     return found.select("sequence", F.col("owners").alias("customers"))
+
+
+def store_taste_groups(spark: SparkSession, base_dir: str, least: int = 5) -> DataFrame:
+    """Groups of products that the same customers buy, found from purchases alone.
+
+    Products are linked when at least ``least`` customers bought both; products
+    without a link have no row.
+    """
+    bought = ShopTables(spark, base_dir).store_purchases.filter("customer_id is not null").select("customer_id", "product_id").distinct()
+    groups = communities(common_owners(bought, "customer_id", "product_id", least).checkpoint())
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select(F.col("node").alias("product_id"), "group_id", "group_size")

@@ -1,8 +1,10 @@
+import itertools
 import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from lakeside.operators.communities import common_owners, communities
 from lakeside.plans import reference_sql, store
 from lakeside.sources.tables import CATALOG_PRODUCTS, STORE_PURCHASES
 
@@ -66,3 +68,49 @@ def test_sequences_equal_brute_force(spark, scratch):
         longer = [(*s, p) for s in frequent for p in range(6)]
     got = {tuple(r.sequence): r.customers for r in store.store_purchase_sequences(spark, scratch).collect()}
     assert got == want and max(map(len, got)) >= 4
+
+
+def modularity(links, group):
+    weight = sum(links.values())
+    inside, degree = {}, {}
+    for (a, b), w in links.items():
+        inside[group[a]] = inside.get(group[a], 0) + (w if group[a] == group[b] else 0)
+        for node in (a, b):
+            degree[group[node]] = degree.get(group[node], 0) + w
+    return sum(inside.get(g, 0) / weight - (d / 2 / weight) ** 2 for g, d in degree.items())
+
+
+def test_planted_tastes_are_found_again(spark, scratch):
+    rng = random.Random(6)
+    planted = {product: product // 9 for product in range(72)}
+    bought = []
+    for customer in range(2, 400):
+        taste = rng.randrange(8)
+        products = rng.sample([p for p in planted if planted[p] == taste], 5) + rng.sample(range(72), 1)
+        bought += [(customer, p, rng.randrange(100)) for p in products for _ in range(rng.choice([1, 1, 3]))]
+    bought += [(1, p, 0) for p in range(90)] + [(None, p, 0) for p in range(90)]  # no taste at all
+    write_store(spark, scratch, bought)
+    owned = {}
+    for customer, product, _ in bought:
+        if customer is not None:
+            owned.setdefault(customer, set()).add(product)
+    links = {}
+    for products in owned.values():
+        for pair in itertools.combinations(sorted(products), 2):
+            links[pair] = links.get(pair, 0) + 1
+    links = {pair: n for pair, n in links.items() if n >= 5}
+    table = spark.createDataFrame([(c, p) for c, products in owned.items() for p in products], "c long, p long")
+    assert {(r.a, r.b): r.w for r in common_owners(table, "c", "p", 5).collect()} == links
+
+    rows = store.store_taste_groups(spark, scratch).collect()
+    got = {r.product_id: r.group_id for r in rows}
+    assert got == {p: 9 * taste for p, taste in planted.items()}
+    assert {r.group_size for r in rows} == {9}
+    best = modularity(links, got)
+    for a, b in itertools.combinations(set(got.values()), 2):
+        assert modularity(links, {p: a if g == b else g for p, g in got.items()}) < best
+
+
+def test_groups_are_connected_and_single_links_are_groups(spark):
+    links = spark.createDataFrame([(1, 2, 9), (2, 3, 9), (1, 3, 9), (7, 8, 5)], "a long, b long, w long")
+    assert sorted(map(tuple, communities(links).collect())) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)]
