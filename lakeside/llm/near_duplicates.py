@@ -36,6 +36,7 @@ KEYS_PER_TASK = 1_500_000
 #: Sets that share a key are compared in blocks of this many.
 BLOCK = 2000
 BINS = 256
+FAR = np.iinfo(np.int32).max
 _U = np.uint64
 
 
@@ -254,13 +255,13 @@ def _verify(pairs: DataFrame, documents: DataFrame) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct())
 
 
-def _close_pairs(keys: DataFrame, groups: DataFrame, named: DataFrame, nearest: bool) -> DataFrame:
+def _close_pairs(keys: DataFrame, groups: DataFrame, named: DataFrame, spanning: bool) -> DataFrame:
     """Pairs (a, b) that share a key, are in different groups and may be similar.
 
     The sets of a frequent key are compared in square blocks of ``BLOCK`` sets,
     so its work is spread over tasks, and only pairs that their sketches do not
-    rule out become rows.  With ``nearest``, each set of a block comes with its
-    closest partner alone, so there are no more pairs than sets.
+    rule out become rows.  With ``spanning``, a block gives only the closest pairs that
+    connect all its sets, so there are fewer pairs than sets.
     """
     labelled = keys.join(groups.select(F.col("node").alias("set_id"), "label"), "set_id").select("key", "set_id", "label")
     mixed = (labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("size"))
@@ -276,30 +277,40 @@ def _close_pairs(keys: DataFrame, groups: DataFrame, named: DataFrame, nearest:
         labels, sizes, i, j, own, key = (table[c].to_numpy() for c in ("label", "n_shingles", "i", "j", "own", "key"))
         counts = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
         edges = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]), [True]]))
-        partner, least = np.full(len(key), -1), np.full(len(key), np.iinfo(np.int32).max)
+
+        def distances(row: int, others: np.ndarray) -> np.ndarray:
+            """How far the sketches are apart, or ``FAR`` where the two sets can't be similar or meet in another block."""
+            apart = np.abs(counts[others] - counts[row]).sum(axis=1, dtype=np.int32)
+            near = (7 * apart <= sizes[others] + sizes[row]) & (4 * np.minimum(sizes[others], sizes[row]) >= 3 * np.maximum(sizes[others], sizes[row]))
+            if i[row] != j[row]:
+                near &= own[others] != own[row]
+            return np.where(near, apart, FAR)
+
+        def tree(first: int, last: int) -> Iterator[tuple[int, int]]:
+            """Sets are taken up one by one, each by its closest link to those taken before."""
+            row, left = first, np.arange(first + 1, last)
+            least, partner = np.full(len(left), FAR), np.full(len(left), first)
+            while len(left):
+                apart = np.where(labels[left] == labels[row], -1, distances(row, left))  # linked already
+                closer = apart < least
+                least[closer], partner[closer] = apart[closer], row
+                at = int(np.argmin(least))
+                row = int(left[at])
+                if 0 <= least[at] < FAR:
+                    yield int(partner[at]), row
+                kept = np.arange(len(left)) != at
+                left, least, partner = left[kept], least[kept], partner[kept]
+
         for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            if spanning:
+                links = np.array(list(tree(first, last)), dtype=np.int64).reshape(-1, 2)
+                yield links[:, 0], links[:, 1]
+                continue
             for row in range(first, last):
-                # Within a diagonal block each pair is met once, else once from block i.
-                others = slice(row + 1, last) if i[row] == j[row] else slice(first, last) if own[row] == i[row] else slice(0, 0)
-                distinct = labels[others] != labels[row]
-                if i[row] != j[row]:
-                    distinct &= own[others] == j[row]
-                distinct &= (4 * np.minimum(sizes[others], sizes[row]) >= 3 * np.maximum(sizes[others], sizes[row]))
-                at = np.flatnonzero(distinct) + others.start
-                if len(at):
-                    distance = np.abs(counts[at] - counts[row]).sum(axis=1, dtype=np.int32)
-                    near = 7 * distance <= sizes[at] + sizes[row]
-                    at, distance = at[near], distance[near]
-                    if len(at) and nearest:
-                        closer = distance < least[at]
-                        partner[at[closer]], least[at[closer]] = row, distance[closer]
-                        best = int(np.argmin(distance))
-                        if distance[best] < least[row]:
-                            partner[row], least[row] = at[best], distance[best]
-                    elif len(at):
-                        yield np.full(len(at), row), at
-        if nearest:
-            yield np.flatnonzero(partner >= 0), partner[partner >= 0]
+                others = np.arange(row + 1, last)
+                others = others[labels[others] != labels[row]]
+                others = others[distances(row, others) < FAR]
+                yield np.full(len(others), row), others
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -371,12 +382,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = linked(likely, "first")
     groups = connected_components(matched, links, "set_id", "a", "b")
 
-    # Then each set with the closest one outside its group, which connects most
-    # of what is left, and last all pairs that share a key but no group yet.
-    links = links.unionByName(linked(_close_pairs(keys, groups, named, nearest=True), "second"))
+    # Then the closest pairs that would connect all sets of a key, which joins nearly all
+    # that belong together, and last all pairs that share a key but no group yet.
+    links = links.unionByName(linked(_close_pairs(keys, groups, named, spanning=True), "second"))
     groups = connected_components(matched, links, "set_id", "a", "b")
     compared = spark.read.parquet(f"{folder}/second_pairs").select("a", "b")
-    rest = _close_pairs(keys, groups, named, nearest=False).join(compared, ["a", "b"], "left_anti")
+    rest = _close_pairs(keys, groups, named, spanning=False).join(compared, ["a", "b"], "left_anti")
     groups = connected_components(matched, links.unionByName(linked(rest, "third")), "set_id", "a", "b")
 
     grouped = (sets.filter("n_shingles > 0").join(groups.withColumnsRenamed({"node": "set_id"}), "set_id", "left")
