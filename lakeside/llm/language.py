@@ -45,11 +45,11 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def train(rows: Rows, labels: np.ndarray, languages: list[str], dims: int = 16, epochs: int = 12,
-          rate: float = 0.3, batch: int = 32, seed: int = 7, accepted: float = 0.999) -> LanguageModel:
+          rate: float = 0.3, batch: int = 32, seed: int = 7, accepted: float = 0.995) -> LanguageModel:
     """Fit embeddings and softmax on four fifths of the rows, calibrate on the rest.
 
-    ``accepted`` is the share of the calibration rows whose confidence must
-    reach the rejection threshold.
+    The rejection threshold leaves twice the doubt (1 - confidence) that a share
+    ``accepted`` of the calibration rows stays within.
     """
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(labels))
@@ -90,9 +90,10 @@ def train(rows: Rows, labels: np.ndarray, languages: list[str], dims: int = 16,
             p = _softmax((logits + bias) * sharpness)[np.arange(len(held)), right]
             return -float(np.mean(np.log(np.maximum(p, 1e-12))))
 
-        model.sharpness = min(np.geomspace(0.1, 4, 38).tolist(), key=loss)
+        model.sharpness = min(np.geomspace(0.1, 1, 24).tolist(), key=loss)
         confidence = model.probabilities(logits).max(axis=1)
-        model.least = float(min(np.quantile(confidence, 1 - accepted), 0.5))
+        # New texts may be twice as doubtful as the doubtful ones seen here.
+        model.least = float(max(0.0, 1 - 2 * (1 - np.quantile(confidence, 1 - accepted))))
     return model
 
 

@@ -165,12 +165,12 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = BASE_RULES
     columns = documents.columns
     identity = [c for c in columns if c == "doc_id"]
     keyed = documents.withColumn("__key", F.xxhash64(*identity, text))
-    keyed = keyed.join(candidates(keyed, "__key", text, rules), "__key", "left")
+    keyed = keyed.join(candidates(keyed, "__key", text, rules).withColumnRenamed("rules", "__rules"), "__key", "left")
     none = F.array().cast("array<struct<start:int,order:int,end:int>>")
     spans = []
     for order, rule in enumerate(rules):
         if trigram_query(rule.pattern):
-            suspect = F.coalesce(F.col("rules").bitwiseAND(F.lit(1 << order)) != 0, F.lit(False))
+            suspect = F.coalesce(F.col("__rules").bitwiseAND(F.lit(1 << order)) != 0, F.lit(False))
         else:
             suspect = F.coalesce(F.col(text).rlike(rule.pattern), F.lit(False))
         spans.append(F.when(suspect, _spans(F.col(text), rule, order)).otherwise(none))

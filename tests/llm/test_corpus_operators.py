@@ -112,6 +112,24 @@ def test_language_on_held_out_documents(spark, sf001):
     assert {(r.lang_pred, r.score, r.accepted) for r in language.identify(odd, model).collect()} == {("und", 0.0, False)}
 
 
+@pytest.mark.parametrize("unknown", ["en", "fr"])
+def test_a_language_that_was_never_learned_is_rejected(spark, sf001, unknown):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang").filter("lang is not null")
+    held_out = F.col("doc_id") % 3 == 1
+    model = language.fit(documents, ~held_out & (F.col("lang") != unknown))
+    rows = language.identify(documents.filter(held_out), model).collect()
+    strange, known = ([r.accepted for r in rows if (r.lang == unknown) == side] for side in (True, False))
+    assert sum(strange) <= 0.1 * len(strange)
+    assert sum(known) >= 0.97 * len(known)
+
+
+def test_secrets_are_found_beside_clashing_columns(spark):
+    # A made-up credential for the test.
+    table = spark.createDataFrame([("token=abcdefgh1234", 1, "x", "y")], "text string, doc_id long, rules string, trigram string")
+    row = secrets.find_secrets(table, secrets.BASE_RULES).first()
+    assert len(row.secrets) == 1 and (row.rules, row.trigram) == ("x", "y")
+
+
 def test_url_rules_and_list(spark):
     found = ["http://Spam.example.net/a?x=1", "https://www.spam.example.net/a.html", "http://spam.example.net/b", "x", None, "http://a.org/z"]
     df = spark.createDataFrame([(i, u) for i, u in enumerate(found)], "page_id long, url string")
