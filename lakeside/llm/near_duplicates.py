@@ -128,8 +128,12 @@ def document_sets(documents: DataFrame) -> DataFrame:
 
 
 def _shared_keys(documents: DataFrame, frequent: np.ndarray, lanes: int) -> DataFrame:
-    """Rows (key, set_id, first) for keys that at least two different sets
-    publish; ``first`` is the smallest of those sets."""
+    """Rows (key, set_id, first, n) for keys that at least two different sets
+    publish; ``first`` is the smallest of those sets.
+
+    Keys that exactly the same sets publish lead to the same comparisons, so
+    they become one, named after its sets; ``n`` tells how many they were.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(np.packbits(frequent))
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,16 +194,22 @@ def _shared_keys(documents: DataFrame, frequent: np.ndarray, lanes: int) -> Data
         key, owner = key[order], owner[order]
         new = np.concatenate([[True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])])[:len(key)]
         key, owner = key[new], owner[new]
-        start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
+        if not len(key):
+            return
+        start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         size = np.diff(np.append(start, len(key)))
-        first = np.repeat(owner[start], size)
-        kept = np.repeat(size, size) > 1
-        key, owner, first = key[kept].view(np.int64), owner[kept], first[kept]
-        for i in range(0, len(key), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(x[i:i + 100_000]) for x in (key, owner, first)], ["key", "set_id", "first"])
+        start, size = start[size > 1], size[size > 1]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(owner.view(np.uint64)))])
+        members, at, times = np.unique(mix(sums[start + size] - sums[start] + size.astype(np.uint64)), return_index=True, return_counts=True)
+        start, size = start[at], size[at]
+        rows = np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)
+        columns = np.repeat(members, size).view(np.int64), owner[rows], np.repeat(owner[start], size), np.repeat(times, size)
+        for i in range(0, len(rows), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(x[i:i + 100_000]) for x in columns], ["key", "set_id", "first", "n"])
 
     return (documents.select("text").mapInArrow(publish, "lane int, keys binary, sets binary, counts binary")
-            .repartition(lanes, "lane").mapInArrow(match, "key long, set_id long, first long"))
+            .repartition(lanes, "lane").mapInArrow(match, "key long, set_id long, first long, n long")
+            .groupBy("key", "set_id", "first").agg(F.sum("n").alias("n")))
 
 
 def _may_be_similar(pairs: DataFrame, named: DataFrame) -> DataFrame:
@@ -377,8 +387,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     # First each set is compared with one that it shares many keys with.
     matched = keys.select("set_id").distinct()
-    likely = (keys.filter("set_id <> first").groupBy("set_id", "first").count()
-              .groupBy(F.col("set_id").alias("b")).agg(F.max_by("first", F.struct("count", "first")).alias("a")))
+    likely = (keys.filter("set_id <> first").groupBy("set_id", "first").agg(F.sum("n").alias("n"))
+              .groupBy(F.col("set_id").alias("b")).agg(F.max_by("first", F.struct("n", "first")).alias("a")))
     links = linked(likely, "first")
     groups = connected_components(matched, links, "set_id", "a", "b")
 
