@@ -208,12 +208,13 @@ def whole_text_segmentation(text: str, vocabulary: pieces.Vocabulary) -> list[in
 def test_pieces_round_trip(spark, monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    texts = ["", None, " ", "Hello world", "  two\n\nnew\tline ", "▁ literal ▁x", "日本語 😀 é" * 9, "a" * 200, "It's 1,234 x2 (naïve) tests; U.S."]
+    texts = ["", None, " ", "Hello world", "  two\n\nnew\tline ", "▁ literal ▁x", "日本語 😀 é" * 9, "a" * 200, "It's 1,234 x2 (naïve) tests; U.S.",
+             "Donaudampfschifffahrtselektrizitätenhauptbetriebswerkbauunterbeamtengesellschaftsversammlung" * 2, "ß\x7fÿ߿ࠀ\uffff😀" * 30]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = pieces.decode(pieces.encode(df, model), model).orderBy("doc_id").collect()
     assert [r.decoded for r in got] == [t or "" for t in texts]
     vocabulary = pieces.Vocabulary(model)
-    for i in (3, 8):
+    for i in (3, 6, 7, 8, 9, 10):
         assert got[i].pieces == whole_text_segmentation(" " + texts[i], vocabulary)
     monkeypatch.setattr(pieces, "MOST_BROADCAST", 5)
     assert [r.pieces for r in pieces.encode(df, model).orderBy("doc_id").collect()] == [r.pieces for r in got]
