@@ -93,6 +93,8 @@ def start_event_ingest(spark: SparkSession, landing_dir: str, table_dir: str, ch
     """Start the ingest of ``landing_dir`` into the event table at ``table_dir``.
 
     Rows that do not satisfy ``where`` are ignored before copies are compared.
+    Every trigger reads the keys that the table holds for its event days, so a small
+    ``max_files_per_trigger`` makes a long backlog slow.
     """
     writer = (raw_events(spark, landing_dir, max_files_per_trigger).filter(where).writeStream
               .foreachBatch(append_new_events(table_dir))
