@@ -48,20 +48,25 @@ def start_sessions(spark: SparkSession, table_dir: str, out_dir: str, checkpoint
 def read_sessions(spark: SparkSession, out_dir: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """All sessions so far; ``gap_seconds`` must be the one the stream was given.
 
-    One shuffle by user serves every step.  A user's slots are bounded by the
-    clock (48 a day and trigger at half an hour), not by the user's events.
+    One shuffle and one sort by user and time serve every step, and nothing is
+    gathered in memory.  A user's slots are bounded by the clock (48 a day and
+    trigger at half an hour), not by the user's events.
     """
     if not path_exists(spark, out_dir):
         return spark.createDataFrame([], SESSION_SCHEMA)
-    slots = (spark.read.schema(SLOT_SCHEMA).parquet(out_dir).repartition("user_id").distinct()
-             .groupBy("user_id", "slot")
-             .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("event_count").alias("event_count")))
-    in_time = Window.partitionBy("user_id").orderBy("slot")
-    idle = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(in_time))
-    numbered = (slots.withColumn("starts", F.when(idle < gap_seconds * 1_000_000, 0).otherwise(1))
-                .withColumn("session", F.sum("starts").over(in_time)))
-    return (numbered.groupBy("user_id", "session")
-            .agg(F.min("first_ts").alias("session_start"),
-                 (F.max("last_ts") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
-                 F.sum("event_count").alias("event_count"))
-            .drop("session"))
+    in_time = Window.partitionBy("user_id").orderBy("first_ts", "trigger")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    # Rows that a repeated trigger appended again follow each other and count once.
+    again = (F.lag("trigger").over(in_time) == F.col("trigger")) & (F.lag("slot").over(in_time) == F.col("slot"))
+    slots = (spark.read.schema(SLOT_SCHEMA).parquet(out_dir).repartition("user_id")
+             .withColumn("again", F.coalesce(again, F.lit(False))).filter("NOT again")
+             .withColumn("closes", F.max("last_ts").over(so_far) + gap)
+             .withColumn("events", F.sum("event_count").over(so_far))
+             .withColumn("next_ts", F.lead("first_ts").over(in_time)))
+    # The last slot of each session knows its end; the one before it tells where it began.
+    return (slots.withColumn("opens", F.coalesce(F.col("first_ts") >= F.lag("closes").over(in_time), F.lit(True)))
+            .withColumn("session_start", F.max(F.when(F.col("opens"), F.col("first_ts"))).over(so_far))
+            .filter("next_ts IS NULL OR next_ts >= closes")
+            .select("user_id", "session_start", F.col("closes").alias("session_end"),
+                    (F.col("events") - F.coalesce(F.lag("events").over(in_time), F.lit(0))).alias("event_count")))

@@ -88,6 +88,14 @@ def test_events_ten_days_late_change_their_sessions(spark, scratch):
     assert sessions_after(spark, scratch, "c", [ev(5, -5, **late)]) == joined
 
 
+def test_sessions_are_read_without_tables_in_memory(spark, scratch):
+    rows = [(0, 1, 0, T0, T0, 1), (1, 1, 0, T0, T0, 2), (1, 1, 0, T0, T0, 2)]
+    spark.createDataFrame(rows, sessions.SLOT_SCHEMA).write.parquet(f"{scratch}/out")
+    found = sessions.read_sessions(spark, f"{scratch}/out")
+    assert [r.event_count for r in found.collect()] == [3]
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hourly_counts_include_late_rows(spark, scratch):
     landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
     land(spark, f"{landing}/a", [ev(1, 0, etype=" View "), ev(2, 300, etype="click")])
