@@ -1,16 +1,15 @@
 """Exact set-similarity join of documents on their word shingles.
 
-Two sets with a Jaccard similarity of at least 3/4 differ in at most a seventh
-of their summed sizes.  The universe of shingle hashes is cut into more
-segments than that, so similar sets agree entirely on some of them: each set
-publishes the content of as many segments as a partner could miss, plus one,
-cheapest first, and sets that publish an equal segment are compared exactly.
-Very small sets publish themselves and all their one-element deletions instead.
-
-How finely the universe is cut depends on the band of sizes; a set that can
-have partners in the band below takes part there too.  The cost of a segment is
-whether its shingles are frequent in the corpus: frequent shingles have segments
-of their own, used only by sets that have too few others.
+Shingles are hashed, which puts them in one random order for all sets.  Two sets
+with a Jaccard similarity of at least 3/4 differ in at most a third of either's
+size, so they share one of the first shingles in that order.  Each set publishes
+as many as a partner could miss, plus one, but no more than ``KEYS``: with so many,
+the chance that all of them are among the differences is that of a clash of two
+64-bit hashes.  Sets that publish an equal key are compared exactly.  Very small
+sets also publish themselves and all their one-element deletions.
+
+Shingles that are frequent in the corpus come last in the order, since many sets
+would meet at them.  Only sets that have too few others publish them.
 """
 
 from __future__ import annotations
@@ -28,14 +27,17 @@ from lakeside.operators.graph import connected_components
 from lakeside.session import new_work_dir
 
 WIDTH = 5
-SMALL, TINY = 64, 7
+TINY = 7
+#: Most keys that a set publishes of its rare shingles, and of its frequent ones.
+KEYS = 48
 #: Cells in which frequent shingles are counted; a bit for each is broadcast.
 CELLS = 1 << 22
 FREQUENT = 64
 KEYS_PER_TASK = 1_500_000
 #: Sets that share a key are compared in blocks of this many.
 BLOCK = 2000
-BINS = 256
+#: 64-bit words in the shortest sketch.
+WORDS = 32
 FAR = np.iinfo(np.int32).max
 _U = np.uint64
 
@@ -55,30 +57,29 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of ``BINS`` parts, at most 255."""
-    return np.minimum(np.bincount((shingles >> _U(56)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes()
+    """A bit for each of 2048 or more parts of all hashes: whether it holds an odd number of the shingles.
 
+    There are always more parts than shingles.
+    """
+    parts = 1 << max(11, len(shingles).bit_length())
+    return np.packbits(np.bincount((shingles & _U(parts - 1)).astype(np.int64), minlength=parts).astype(np.uint8) & 1).tobytes()
 
-def _segments(shingles: np.ndarray, scheme: int, lane: int) -> np.ndarray:
-    """Names of the non-empty segments of a sorted set, smallest first.
 
-    Scheme k has 2 ** (k + 1) segments; scheme 0 has one per shingle.
-    """
-    if not len(shingles):
-        return shingles
-    if scheme:
-        place = ((shingles >> _U(32)) << _U(scheme + 1)) >> _U(32)
-        first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-        content = np.add.reduceat(mix(shingles), first) + (place[first] << _U(1))
-    else:
-        content = shingles
-    return np.sort(mix(content + _U(0x9E3779B97F4A7C15 * (2 * scheme + lane + 1) % 2**64)))
+def least_differences(a: np.ndarray, b: np.ndarray) -> int:
+    """How many shingles only one of two sets has, at least, by the words of their sketches."""
+    a, b = sorted((a, b), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)))).sum())
 
 
 def published_keys(shingles: np.ndarray, frequent: np.ndarray | None = None) -> np.ndarray:
-    """The keys of a set; any two similar sets have one in common.
+    """The keys of a sorted set; any two similar sets have one in common.
 
     ``frequent`` marks the costly shingles; it must be the same rule for all sets.
+
+    If a sixth or less of a set is costly, at most 2/5 of the cheap shingles in the
+    union with a similar set are differences; otherwise both sets publish both
+    kinds, and at most 1/4 of one kind are.  All ``KEYS`` first ones are
+    differences with a probability below 0.4 ** 48, about 2 ** -63.
     """
     n = len(shingles)
     keys = []
@@ -87,16 +88,13 @@ def published_keys(shingles: np.ndarray, frequent: np.ndarray | None = None) ->
         total = np.sum(mixed, keepdims=True)
         keys += [mix(total + _U(n)), *([mix(total - mixed + _U(n - 1))] if n > 3 else [])]
     if n > TINY - 2:
-        band = n.bit_length() - 1
-        schemes = [(band if n >= SMALL else 0, n // 3)]
-        if n >= SMALL and 3 * n < 4 << band:
-            schemes.append((band - 1 if n >= 2 * SMALL else 0, 2 * n // 7))
         costly = np.zeros(n, dtype=bool) if frequent is None else frequent
-        for scheme, differences in schemes:
-            cheap = _segments(shingles[~costly], scheme, 0)[:differences + 1]
-            keys.append(cheap)
-            if len(cheap) <= differences:
-                keys.append(_segments(shingles[costly], scheme, 1)[:differences + 1 - len(cheap)])
+        cheap, needed = shingles[~costly], n // 3 + 1
+        keys.append(cheap[:min(needed, KEYS)])
+        if needed <= KEYS:
+            keys.append(shingles[costly][:max(needed - len(cheap), 0)])
+        elif 6 * len(cheap) < 5 * n:
+            keys.append(shingles[costly][:KEYS])
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
@@ -213,17 +211,14 @@ def _shared_keys(documents: DataFrame, frequent: np.ndarray, lanes: int) -> Data
 
 
 def _may_be_similar(pairs: DataFrame, named: DataFrame) -> DataFrame:
-    """Pairs (a, b) that their sketches do not rule out, with their documents.
-
-    The counts of two sets differ by at most as much as the sets do.
-    """
+    """Pairs (a, b) that their sketches do not rule out, with their documents."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
-                    for c in ("sketch_a", "sketch_b"))
+            apart = np.array([least_differences(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(
+                batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())], dtype=np.int64)
             size_a, size_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            near = ((7 * np.abs(a - b).sum(axis=1, dtype=np.int64) <= size_a + size_b)
+            near = ((7 * apart <= size_a + size_b)
                     & (4 * np.minimum(size_a, size_b) >= 3 * np.maximum(size_a, size_b)))
             yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(near))
 
@@ -285,15 +280,20 @@ def _close_pairs(keys: DataFrame, groups: DataFrame, named: DataFrame, spanning:
 
     def pairs_of(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         labels, sizes, i, j, own, key = (table[c].to_numpy() for c in ("label", "n_shingles", "i", "j", "own", "key"))
-        counts = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+        sketches = [np.frombuffer(s, np.uint64) for s in table["sketch"].to_pylist()]
+        short = np.stack([s if len(s) == WORDS else np.bitwise_xor.reduce(s.reshape(-1, WORDS)) for s in sketches])
         edges = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]), [True]]))
 
         def distances(row: int, others: np.ndarray) -> np.ndarray:
             """How far the sketches are apart, or ``FAR`` where the two sets can't be similar or meet in another block."""
-            apart = np.abs(counts[others] - counts[row]).sum(axis=1, dtype=np.int32)
+            apart = np.bitwise_count(short[others] ^ short[row]).sum(axis=1, dtype=np.int32)
             near = (7 * apart <= sizes[others] + sizes[row]) & (4 * np.minimum(sizes[others], sizes[row]) >= 3 * np.maximum(sizes[others], sizes[row]))
             if i[row] != j[row]:
                 near &= own[others] != own[row]
+            if len(sketches[row]) > WORDS:
+                for at in np.flatnonzero(near):
+                    apart[at] = least_differences(sketches[row], sketches[others[at]])
+                near &= 7 * apart <= sizes[others] + sizes[row]
             return np.where(near, apart, FAR)
 
         def tree(first: int, last: int) -> Iterator[tuple[int, int]]:
@@ -369,16 +369,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .filter(F.col("n") >= FREQUENT).select("cell").toPandas()["cell"].to_numpy())
     frequent = np.zeros(CELLS, dtype=bool)
     frequent[busy] = True
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    lanes = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (2 * KEYS_PER_TASK))
+    total = sets.agg(F.sum(F.least("n_shingles", F.lit(2 * KEYS)))).first()[0] or 0
+    lanes = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // KEYS_PER_TASK)
     _shared_keys(documents, frequent, lanes).write.parquet(f"{folder}/keys")
     keys = spark.read.parquet(f"{folder}/keys")
 
     # A set that only rows without doc_id have goes by its own name.
     _texts_without_id(documents).write.parquet(f"{folder}/unnamed")
     texts = documents.filter("doc_id is not null").unionByName(spark.read.parquet(f"{folder}/unnamed"))
-    named = sets.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.coalesce(F.min("doc_id"), F.col("set_id")).alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
+    matched = keys.select("set_id").distinct()
+    (mark_possible(sets, "set_id", matched, "matched").filter("matched").groupBy("set_id")
+     .agg(F.coalesce(F.min("doc_id"), F.col("set_id")).alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
+     .write.parquet(f"{folder}/named"))
+    named = spark.read.parquet(f"{folder}/named")
 
     def linked(pairs: DataFrame, step: str) -> DataFrame:
         _may_be_similar(pairs, named).write.parquet(f"{folder}/{step}_pairs")
@@ -386,7 +389,6 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{folder}/{step}_links")
 
     # First each set is compared with one that it shares many keys with.
-    matched = keys.select("set_id").distinct()
     likely = (keys.filter("set_id <> first").groupBy("set_id", "first").agg(F.sum("n").alias("n"))
               .groupBy(F.col("set_id").alias("b")).agg(F.max_by("first", F.struct("n", "first")).alias("a")))
     links = linked(likely, "first")
@@ -397,7 +399,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = links.unionByName(linked(_close_pairs(keys, groups, named, spanning=True), "second"))
     groups = connected_components(matched, links, "set_id", "a", "b")
     compared = spark.read.parquet(f"{folder}/second_pairs").select("a", "b")
-    rest = _close_pairs(keys, groups, named, spanning=False).join(compared, ["a", "b"], "left_anti")
+    _close_pairs(keys, groups, named, spanning=False).write.parquet(f"{folder}/rest")
+    rest = spark.read.parquet(f"{folder}/rest").join(compared, ["a", "b"], "left_anti")
     groups = connected_components(matched, links.unionByName(linked(rest, "third")), "set_id", "a", "b")
 
     grouped = (sets.filter("n_shingles > 0").join(groups.withColumnsRenamed({"node": "set_id"}), "set_id", "left")

@@ -73,6 +73,33 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert got == [(i, len(sets[i]), root[i]) for i in range(len(texts))]
 
 
+def test_similar_sets_share_one_of_few_keys():
+    rng = np.random.default_rng(3)
+    for n in (40, 150, 1000, 9000):
+        for share_of_frequent in (0.0, 0.1, 0.5, 1.0):
+            hashes = rng.integers(0, 2**63, n + n // 7, dtype=np.uint64) * np.uint64(2)
+            # All differences are rare shingles, as far as there are any.
+            frequent = np.arange(len(hashes)) >= len(hashes) * (1 - share_of_frequent)
+            a, b = np.arange(len(hashes)) >= n // 7, (np.arange(len(hashes)) < n // 7 - 1) | (np.arange(len(hashes)) >= 2 * (n // 7))
+            order = np.argsort(hashes)
+            a, b = order[a[order]], order[b[order]]
+            assert near_duplicates.similar(hashes[a], hashes[b])
+            keys = [near_duplicates.published_keys(hashes[x], frequent[x]) for x in (a, b)]
+            assert len(np.intersect1d(*keys)) and max(map(len, keys)) <= 2 * near_duplicates.KEYS
+
+
+def test_sketches_bound_differences_and_rule_out_most_sets_that_are_not_similar():
+    rng = np.random.default_rng(5)
+    for n in (5, 300, 2040, 2060, 9000):
+        hashes = np.sort(rng.integers(0, 2**63, 2 * n, dtype=np.uint64))
+        for differences in (1, n // 10, n // 4, n // 2):
+            a, b = hashes[:n], hashes[differences:n + differences]
+            least = near_duplicates.least_differences(*(np.frombuffer(near_duplicates.sketch(s), np.uint64) for s in (a, b)))
+            assert least <= 2 * differences
+            if differences == n // 4:  # a similarity of 0.6
+                assert 7 * least > 2 * n
+
+
 def test_rows_without_id_connect_near_duplicates(spark):
     words = sentence(random.Random(8), 60).split()
     # The sets of the first and the last text are too different, each is similar to the middle one.
