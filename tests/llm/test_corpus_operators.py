@@ -247,6 +247,16 @@ def test_pieces_round_trip(spark, monkeypatch):
     assert [r.pieces for r in pieces.encode(df, model).orderBy("doc_id").collect()] == [r.pieces for r in got]
 
 
+def test_table_of_units_is_compact(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "UNITS_PER_SLICE", 50)
+    rows = [(h * 0x1E3779B97F4A7C15 % 2**64 - 2**63, [h] * (h % 4)) for h in range(1000)]
+    hashes, first, ids = pieces._dictionary(spark.createDataFrame(rows, "unit_hash long, pieces array<int>").repartition(3), 32_000)
+    rows.sort(key=lambda row: row[0] % 2**64)
+    assert hashes.tolist() == [h % 2**64 for h, _ in rows]
+    assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == [p for _, p in rows]
+    assert hashes.nbytes + first.nbytes + ids.nbytes <= 12 * len(rows) + 2 * len(ids) + 4
+
+
 def test_likelihood_prefers_word_order_of_the_corpus(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(WORDS[(s + k) % 13] for s in [rng.randrange(13)] for k in range(60))) for i in range(300)]
